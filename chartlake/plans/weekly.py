@@ -107,6 +107,15 @@ def youtube_weeks(youtube: DataFrame) -> DataFrame:
     return youtube.select("market", F.col("start_date").alias("week_start")).distinct()
 
 
+def week_days(weeks: DataFrame) -> DataFrame:
+    """The seven days of every ``(market, week_start)``: ``market, week_start, date``."""
+    return weeks.select(
+        "market",
+        "week_start",
+        F.explode(F.sequence(F.col("week_start"), week_end_from_start(F.col("week_start")))).alias("date"),
+    )
+
+
 def spotify_week_means(spotify: DataFrame, weeks: DataFrame) -> DataFrame:
     """Per (market, week_start S) of ``weeks``: each title's mean Spotify rank over days S..S+6.
 
@@ -117,11 +126,7 @@ def spotify_week_means(spotify: DataFrame, weeks: DataFrame) -> DataFrame:
     per_day = spotify.groupBy("market", "date", "track_name").agg(
         F.sum("rank").alias("rank_sum"), F.count("rank").alias("rank_n")
     )
-    days = weeks.select(
-        "market",
-        "week_start",
-        F.explode(F.sequence(F.col("week_start"), week_end_from_start(F.col("week_start")))).alias("date"),
-    )
+    days = week_days(weeks)
     per_week = per_day.join(days, ["market", "date"]).groupBy("market", "week_start", "track_name").agg(
         F.sum("rank_sum").alias("rank_sum"), F.sum("rank_n").alias("rank_n")
     )
