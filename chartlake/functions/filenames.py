@@ -43,7 +43,7 @@ def date_from_filename(name: Column) -> Column:
     month = F.regexp_extract(name, FILE_DATE_PATTERN, 2)
     day = F.regexp_extract(name, FILE_DATE_PATTERN, 3)
     text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(year != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(year != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def layout_of(name: Column) -> Column:
