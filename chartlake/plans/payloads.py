@@ -174,7 +174,7 @@ def spotify_api_files(payloads: DataFrame, album_labels: DataFrame) -> DataFrame
     rows = latest_per_chart(flatten_spotify(payloads, album_labels), ["market", "chart_date"])
     rows = rows.withColumn("file_name", F.concat(F.lit(prefix), "market", F.lit("-"), _date_text(F.col("chart_date")), F.lit(".csv")))
     fields = [F.col(c) for c in header]
-    files = render_csv_files(rows, ["file_name", "fetched_at"], header, fields, ["rank"])
+    files = render_csv_files(rows, ["file_name", "fetched_at", "payload_id"], header, fields, ["rank"])
     return files.withColumn("feed", F.lit("spotify"))
 
 
@@ -184,7 +184,7 @@ def deezer_api_files(payloads: DataFrame) -> DataFrame:
     rows = latest_per_chart(flatten_deezer(payloads), ["market", "chart_date"])
     rows = rows.withColumn("file_name", F.concat(F.lit(prefix), "market", F.lit("-"), _date_text(F.col("chart_date")), F.lit(".csv")))
     fields = [F.col(c) for c in header[:-1]] + [python_bool_text(F.col("explicit"))]
-    files = render_csv_files(rows, ["file_name", "fetched_at"], header, fields, ["rank"])
+    files = render_csv_files(rows, ["file_name", "fetched_at", "payload_id"], header, fields, ["rank"])
     return files.withColumn("feed", F.lit("deezer"))
 
 
@@ -192,10 +192,10 @@ def youtube_api_files(payloads: DataFrame) -> DataFrame:
     """One weekly CSV per (market, week end) from the latest YouTube response,
     with -1 and '0%' written for absent previous ranks and growth."""
     prefix, header = YOUTUBE_API_FILE
-    rows = latest_per_chart(flatten_youtube(payloads).withColumn("pos", F.col("rank")), ["market", "end_date"])
+    rows = latest_per_chart(flatten_youtube(payloads), ["market", "end_date"])
     rows = rows.withColumn("file_name", F.concat(F.lit(prefix), "market", F.lit("-"), _date_text(F.col("end_date")), F.lit(".csv")))
     fields = [F.col(c) for c in header]
-    files = render_csv_files(rows, ["file_name", "fetched_at"], header, fields, ["rank", "track_name"])
+    files = render_csv_files(rows, ["file_name", "fetched_at", "payload_id"], header, fields, ["rank", "track_name"])
     return files.withColumn("feed", F.lit("youtube"))
 
 
