@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chartlake.operators.fuzzy import normalise, trigrams
 from chartlake.plans.charts import explode_credits
 from chartlake.tables import daily_charts
+from chartlake.workspace import ensure_checkpoint_dir
 
 DISTINCT_RSD = 0.01
 HEAVY_HITTER_SUPPORT = 0.01
@@ -63,12 +64,14 @@ def approx_similar_label_pairs(spark: SparkSession, tables_dir: str) -> DataFram
     never shares a bucket is missed. ``jaccard`` is the exact similarity of
     the trigram sets of each reported pair.
     """
+    ensure_checkpoint_dir(spark)
     charts = daily_charts(spark, tables_dir, "source")
     labels = charts.where(F.col("source").isNotNull()).groupBy("source").agg(F.count(F.lit(1)).alias("entries"))
     grams = labels.withColumn("grams", F.array_distinct(trigrams(normalise(F.col("source")))))
     grams = grams.where(F.size("grams") > 0)
-    # Cached so that the hashing below only ever sees non-empty gram sets.
-    features = HashingTF(inputCol="grams", outputCol="features", numFeatures=LSH_FEATURES, binary=True).transform(grams).persist()
+    # Written out so that the hashing below only ever sees non-empty gram sets.
+    features = HashingTF(inputCol="grams", outputCol="features", numFeatures=LSH_FEATURES, binary=True).transform(grams)
+    features = features.checkpoint()
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=LSH_TABLES, seed=LSH_SEED).fit(features)
     pairs = model.approxSimilarityJoin(features, features, LSH_MAX_DISTANCE, distCol="distance")
     return pairs.where(F.col("datasetA.source") < F.col("datasetB.source")).select(

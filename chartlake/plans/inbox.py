@@ -43,7 +43,7 @@ from chartlake.tables import (
     YOUTUBE_WEEKLY,
     read_table,
 )
-from chartlake.workspace import new_work_dir
+from chartlake.workspace import ensure_checkpoint_dir, new_work_dir
 
 SPOTIFY_LAYOUTS = ("spotify_export", "spotify_top50")
 DAILY_PARTITIONS = ("date", "src_file")
@@ -178,13 +178,16 @@ def load_platform(
     names are skipped. ``extra`` narrows the files further (a run date).
     Returns the rows appended, read back from ``target``.
     """
+    ensure_checkpoint_dir(spark)
     layouts, shape, partitions, schema = PLATFORM_LOADS[platform]
     wanted = F.col("layout").isin(*layouts)
     if extra is not None:
         wanted = wanted & extra
     fresh = files_to_load(files, wanted, loaded_names(history)).persist()
     append_partitioned(shape(fresh), target, partitions)
-    names = fresh.select(F.col("file_name").alias("src_file"))
+    # The names just loaded, written out so the result does not hold the files.
+    names = fresh.select(F.col("file_name").alias("src_file")).checkpoint()
+    fresh.unpersist()
     return spark.read.schema(schema).parquet(target).join(names, "src_file", "left_semi").select(
         *[f.strip().split(" ")[0] for f in schema.split(",")]
     )

@@ -47,7 +47,7 @@ from chartlake.tables import (
     YOUTUBE_WEEKLY,
     read_table,
 )
-from chartlake.workspace import new_work_dir
+from chartlake.workspace import ensure_checkpoint_dir, new_work_dir
 
 # Raw CSV layout of each API feed: file-name prefix and header fields.
 SPOTIFY_API_FILE = ("spotify-top50-", ("rank", "uri", "artist_names", "track_name", "source"))
@@ -215,7 +215,8 @@ def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns one row per file written: ``feed, file_name, row_count``.
     """
     raw_zone = new_work_dir(spark, "raw-zone")
-    files = api_files(spark, tables_dir).persist()
+    ensure_checkpoint_dir(spark)
+    files = api_files(spark, tables_dir).checkpoint()
     write_raw_files(spark, files, raw_zone)
     counts = files.select("file_name", "row_count")
     return read_raw_zone(spark, raw_zone).join(counts, "file_name").select("feed", "file_name", "row_count")
@@ -237,7 +238,9 @@ def ingest_api_files(
     fresh = files.where(F.col("feed") == feed).join(loaded_names(history), "file_name", "left_anti").persist()
     write_raw_files(spark, fresh, raw_zone)
     listing = describe_files(as_listing(fresh, F.col("fetched_at")))
-    return load_platform(spark, listing, feed, history, table_path)
+    loaded = load_platform(spark, listing, feed, history, table_path)
+    fresh.unpersist()
+    return loaded
 
 
 def _ingest_job(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
