@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same_rows
 from pyspark.sql import functions as F
 
-from chartlake.plans import charts, weekly
+from chartlake.plans import charts, trends, weekly
 
 CASES = [
     (charts.artist_song_counts, charts.ARTIST_SONG_COUNTS_SQL),
@@ -104,3 +104,19 @@ def test_filter_period_prunes_on_end_date(spark, sf_small, tmp_path):
     start = stored.agg(F.max("start_date")).first()[0]
     plan = charts.filter_period(stored, start)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(end_date" in plan
+
+
+TREND_CASES = [(trends.chart_runs, trends.CHART_RUNS_SQL), (trends.new_entries, trends.NEW_ENTRIES_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", TREND_CASES, ids=[c[0].__name__ for c in TREND_CASES])
+def test_trends_match_duckdb(spark, odd_dir, job, sql):
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_label_share_trend_shares_add_up(spark, sf_small):
+    df = trends.label_share_trend(spark, sf_small)
+    sums = df.groupBy("platform", "market", "week_start").agg(F.sum("share").alias("s")).collect()
+    assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
+    labelled = spark.read.parquet(f"{sf_small}/spotify_daily.parquet").where("source IS NOT NULL").count()
+    assert df.where("platform = 'spotify'").agg(F.sum("entries")).first()[0] == labelled
