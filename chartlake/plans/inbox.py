@@ -23,7 +23,6 @@ from chartlake.operators.writes import append_partitioned, replace_partitions
 from chartlake.sources.inbox import (
     CSV_OPTIONS,
     LAYOUT_SCHEMAS,
-    csv_records,
     data_records,
     describe_files,
     earliest_copies,
@@ -416,23 +415,3 @@ def upsert_files(rows: DataFrame, table_path: str) -> None:
     """
     replace_partitions(rows, table_path, DAILY_PARTITIONS)
 
-
-__all__ = [
-    "archive_raw_files",
-    "csv_records",
-    "date_from_filename",
-    "ingest_file_once",
-    "ingest_status",
-    "load_deezer",
-    "load_for_run_date",
-    "load_spotify",
-    "load_youtube",
-    "quarantine_bad_rows",
-    "route_files",
-    "scan_deezer",
-    "scan_spotify_api",
-    "scan_spotify_export",
-    "scan_youtube",
-    "stamp_period",
-    "upsert_files",
-]

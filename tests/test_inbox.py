@@ -7,7 +7,6 @@ from collections import Counter
 
 import brute_inbox as B
 import pytest
-from pyspark.sql import functions as F
 
 from chartlake.plans import inbox
 from chartlake.sources.inbox import describe_files, parsed_rows
@@ -188,4 +187,3 @@ def test_archive_keeps_exact_bytes_once(spark, sf_medium, drops, history):
         if feed is not None and name not in history[feed]:
             expected[(feed, name)] = content
     assert got == expected
-    assert F is not None
