@@ -8,28 +8,25 @@
   on every map task, so the shuffle carries one row per (artist, market) per
   task however skewed the data is. The counts are exact (error 0), and
   artists above the support fraction of the market's entries are reported.
-* Similar label pairs over all history: MinHash locality-sensitive hashing
-  on trigram sets (Spark ML), which finds most pairs above a Jaccard
-  similarity without comparing every pair.
+* Similar label pairs over all history: banded MinHash locality-sensitive
+  hashing on trigram sets, in plain Spark SQL, which finds most pairs above
+  a Jaccard similarity without comparing every pair.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators.fuzzy import normalise, trigrams
 from chartlake.plans.charts import explode_credits
 from chartlake.tables import daily_charts
-from chartlake.workspace import ensure_checkpoint_dir
 
 DISTINCT_RSD = 0.01
 HEAVY_HITTER_SUPPORT = 0.01
-LSH_TABLES = 8
-LSH_MAX_DISTANCE = 0.5
-LSH_FEATURES = 1 << 18
-LSH_SEED = 7
+LSH_BANDS = 16
+LSH_ROWS = 4
+LSH_MIN_JACCARD = 0.5
 
 
 def approx_distinct_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,29 +52,48 @@ def approx_top_artists_history(spark: SparkSession, tables_dir: str) -> DataFram
     return heavy_hitters(explode_credits(charts, "platform", "market"))
 
 
+def minhash_bands(grams: Column, bands: int = LSH_BANDS, rows: int = LSH_ROWS) -> Column:
+    """Banded MinHash signature of a gram set: ``bands`` keys, each hashing ``rows`` minimums.
+
+    Two sets with Jaccard similarity ``j`` share at least one band key with
+    probability ``1 - (1 - j**rows)**bands``.
+    """
+    minimums = F.transform(
+        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+        lambda i: F.array_min(F.transform(grams, lambda g: F.xxhash64(g, i))),
+    )
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(minimums, b * rows + 1, rows)).alias("key")),
+    )
+
+
 def approx_similar_label_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label spellings across all markets and days that are probably similar.
 
-    Each distinct label becomes its set of normalised trigrams; MinHash LSH
-    proposes pairs that share buckets, and pairs whose Jaccard distance is
-    at most 0.5 are kept. Recall is traded for speed: a similar pair that
-    never shares a bucket is missed. ``jaccard`` is the exact similarity of
-    the trigram sets of each reported pair.
+    Each distinct label becomes its set of normalised trigrams and a banded
+    MinHash signature (16 bands of 4 hashes); labels meet only when a whole
+    band agrees, so unrelated labels that share a common gram never form a
+    large bucket. Candidates keep their exact trigram Jaccard similarity and
+    are reported from 0.5 up. Recall is traded for speed: a pair above 0.5
+    that agrees on no band is missed (for ``j = 0.7`` about 2 in 1000).
     """
-    ensure_checkpoint_dir(spark)
     charts = daily_charts(spark, tables_dir, "source")
     labels = charts.where(F.col("source").isNotNull()).groupBy("source").agg(F.count(F.lit(1)).alias("entries"))
-    grams = labels.withColumn("grams", F.array_distinct(trigrams(normalise(F.col("source")))))
-    grams = grams.where(F.size("grams") > 0)
-    # Written out so that the hashing below only ever sees non-empty gram sets.
-    features = HashingTF(inputCol="grams", outputCol="features", numFeatures=LSH_FEATURES, binary=True).transform(grams)
-    features = features.checkpoint()
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=LSH_TABLES, seed=LSH_SEED).fit(features)
-    pairs = model.approxSimilarityJoin(features, features, LSH_MAX_DISTANCE, distCol="distance")
-    return pairs.where(F.col("datasetA.source") < F.col("datasetB.source")).select(
-        F.col("datasetA.source").alias("label_a"),
-        F.col("datasetB.source").alias("label_b"),
-        (F.lit(1.0) - F.col("distance")).alias("jaccard"),
-        F.col("datasetA.entries").alias("entries_a"),
-        F.col("datasetB.entries").alias("entries_b"),
+    grams = labels.withColumn("grams", F.array_distinct(trigrams(normalise(F.col("source"))))).where(F.size("grams") > 0)
+    keyed = grams.select("source", "entries", "grams", F.explode(minhash_bands(F.col("grams"))).alias("b"))
+    keyed = keyed.select("source", "entries", "grams", "b.band", "b.key")
+    left = keyed.select("band", "key", F.col("source").alias("label_a"), F.col("entries").alias("entries_a"),
+                        F.col("grams").alias("grams_a"))
+    right = keyed.select("band", "key", F.col("source").alias("label_b"), F.col("entries").alias("entries_b"),
+                         F.col("grams").alias("grams_b"))
+    candidates = (
+        left.join(right, ["band", "key"])
+        .where(F.col("label_a") < F.col("label_b"))
+        .dropDuplicates(["label_a", "label_b"])
     )
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    jaccard = shared / F.size(F.array_union("grams_a", "grams_b"))
+    return candidates.select(
+        "label_a", "label_b", jaccard.alias("jaccard"), "entries_a", "entries_b"
+    ).where(F.col("jaccard") >= F.lit(LSH_MIN_JACCARD))
