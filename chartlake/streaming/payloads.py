@@ -28,6 +28,7 @@ from chartlake.plans.inbox import PLATFORM_LOADS, conformed
 from chartlake.plans.payloads import deezer_api_files, spotify_api_files, youtube_api_files
 from chartlake.sources.inbox import describe_files
 from chartlake.sources.rawzone import RAW_ZONE_SCHEMA, as_listing
+from chartlake.workspace import ensure_checkpoint_dir
 
 PAYLOAD_SCHEMA = "payload_id BIGINT, feed STRING, market STRING, fetched_at TIMESTAMP_NTZ, body STRING"
 PAYLOAD_LOG_SCHEMA = "payload_id BIGINT, batch_id BIGINT"
@@ -66,6 +67,17 @@ class PayloadIngest:
         self.payload_log = payload_log
         self.chart_log = chart_log
         self.history = dict(history or {})
+        self._history: DataFrame | None = None
+
+    def _history_names(self) -> DataFrame:
+        """File names of the history tables, read once per handler and written out."""
+        if self._history is None:
+            ensure_checkpoint_dir(self.spark)
+            names = self.spark.createDataFrame([], "feed STRING, file_name STRING")
+            for feed, table in self.history.items():
+                names = names.unionByName(table.select(F.lit(feed).alias("feed"), F.col("src_file").alias("file_name")))
+            self._history = names.distinct().checkpoint()
+        return self._history
 
     def _files(self, payloads: DataFrame) -> DataFrame:
         return (
@@ -91,9 +103,7 @@ class PayloadIngest:
             newer = stamped.join(last, ["feed", "file_name"], "left").where(
                 F.col("last").isNull() | (F.struct("fetched_at", "payload_id") > F.col("last"))
             ).drop("last")
-        for feed, table in self.history.items():
-            names = table.select(F.lit(feed).alias("feed"), F.col("src_file").alias("file_name"))
-            newer = newer.join(names, ["feed", "file_name"], "left_anti")
+        newer = newer.join(self._history_names(), ["feed", "file_name"], "left_anti")
         chosen = files.join(newer.select("feed", "file_name"), ["feed", "file_name"], "left_semi").persist()
 
         archived = _read_or_none(self.spark, RAW_ZONE_SCHEMA, self.raw_zone)
