@@ -120,3 +120,16 @@ def test_label_share_trend_shares_add_up(spark, sf_small):
     assert sums and all(abs(r.s - 1.0) < 1e-9 for r in sums)
     labelled = spark.read.parquet(f"{sf_small}/spotify_daily.parquet").where("source IS NOT NULL").count()
     assert df.where("platform = 'spotify'").agg(F.sum("entries")).first()[0] == labelled
+
+
+def test_chart_calendar_every_weekday_and_year_end(spark):
+    from chartlake.functions import chart_week_end, chart_week_start, last_thursday_before
+
+    days = [dt.date(2024, 12, 20) + dt.timedelta(days=i) for i in range(21)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = df.select("d", chart_week_start(F.col("d")).alias("s"), chart_week_end(F.col("d")).alias("e"),
+                    last_thursday_before(F.col("d")).alias("t")).collect()
+    for r in got:
+        assert r.s.weekday() == 4 and 0 <= (r.d - r.s).days <= 6
+        assert r.e.weekday() == 3 and 0 <= (r.e - r.d).days <= 6
+        assert r.t.weekday() == 3 and 1 <= (r.d - r.t).days <= 7
