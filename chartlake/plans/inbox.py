@@ -40,7 +40,9 @@ from chartlake.tables import (
     SPOTIFY_SCHEMA,
     YOUTUBE_SCHEMA,
     YOUTUBE_WEEKLY,
+    read_stored,
     read_table,
+    schema_columns,
 )
 from chartlake.workspace import ensure_checkpoint_dir, new_work_dir
 
@@ -187,9 +189,7 @@ def load_platform(
     # The names just loaded, written out so the result does not hold the files.
     names = fresh.select(F.col("file_name").alias("src_file")).checkpoint()
     fresh.unpersist()
-    return spark.read.schema(schema).parquet(target).join(names, "src_file", "left_semi").select(
-        *[f.strip().split(" ")[0] for f in schema.split(",")]
-    )
+    return read_stored(spark, target, schema).join(names, "src_file", "left_semi").select(*schema_columns(schema))
 
 
 def _load_job(spark: SparkSession, tables_dir: str, platform: str, table: str) -> DataFrame:
@@ -333,7 +333,7 @@ def archive_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = files_to_archive(inbox_files(spark, tables_dir), routed_history_names(spark, tables_dir))
     append_partitioned(fresh, raw_zone, ("feed",))
     schema = "feed STRING, file_name STRING, length BIGINT, content BINARY"
-    return spark.read.schema(schema).parquet(raw_zone).select("feed", "file_name", "length", "content")
+    return read_stored(spark, raw_zone, schema)
 
 
 def remaining_inbox(files: DataFrame) -> DataFrame:

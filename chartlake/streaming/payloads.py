@@ -28,6 +28,7 @@ from chartlake.plans.inbox import PLATFORM_LOADS, conformed
 from chartlake.plans.payloads import deezer_api_files, spotify_api_files, youtube_api_files
 from chartlake.sources.inbox import describe_files
 from chartlake.sources.rawzone import RAW_ZONE_SCHEMA, as_listing
+from chartlake.tables import read_stored
 from chartlake.workspace import ensure_checkpoint_dir
 
 PAYLOAD_SCHEMA = "payload_id BIGINT, feed STRING, market STRING, fetched_at TIMESTAMP_NTZ, body STRING"
@@ -38,7 +39,7 @@ FEEDS = ("spotify", "deezer", "youtube")
 
 def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read_stored(spark, path, schema)
     except AnalysisException:
         return None  # nothing written there yet
 

@@ -48,6 +48,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def schema_columns(schema: str) -> list[str]:
+    """Column names of a DDL schema string, in order."""
+    return [field.strip().split(" ", 1)[0] for field in schema.split(",")]
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A partitioned table written by these jobs, columns in ``schema`` order.
+
+    Spark lists partition columns after the data columns when it reads a
+    partitioned folder; the select puts them back in the stored order.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema_columns(schema))
+
+
 def daily_charts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Spotify and Deezer chart rows as one DataFrame with a ``platform`` column.
 

@@ -9,6 +9,7 @@ import brute_inbox as B
 import pytest
 
 from chartlake.plans import inbox
+from chartlake.tables import read_stored
 from chartlake.sources.inbox import describe_files, parsed_rows
 
 
@@ -150,7 +151,7 @@ def test_rerun_for_run_date_adds_nothing(spark, sf_medium, tmp_path):
     targets = {p: str(tmp_path / p) for p in ("spotify", "deezer", "youtube")}
     empty = {p: spark.createDataFrame([], "src_file string") for p in targets}
     first = inbox.load_for_run_date(spark, files, run_date, empty, targets).count()
-    tables = {p: spark.read.schema(inbox.PLATFORM_LOADS[p][3]).parquet(targets[p]) for p in targets}
+    tables = {p: read_stored(spark, targets[p], inbox.PLATFORM_LOADS[p][3]) for p in targets}
     second = inbox.load_for_run_date(spark, files, run_date, tables, targets).count()
     assert first > 0 and second == 0
     assert sum(t.count() for t in tables.values()) == first

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import format_growth as growth_text
 from chartlake.plans import payloads as P
+from chartlake.tables import read_stored
 from chartlake.sources.inbox import describe_files, parsed_rows
 
 
@@ -170,6 +171,6 @@ def test_daily_ingest_rerun_adds_nothing(spark, sf_medium, tmp_path):
     first = P.daily_api_ingest(spark, payloads, albums, run_date, empty, raw, targets).count()
     from chartlake.plans.inbox import PLATFORM_LOADS
 
-    tables = {f: spark.read.schema(PLATFORM_LOADS[f][3]).parquet(targets[f]) for f in targets}
+    tables = {f: read_stored(spark, targets[f], PLATFORM_LOADS[f][3]) for f in targets}
     second = P.daily_api_ingest(spark, payloads, albums, run_date, tables, raw, targets).count()
     assert first > 0 and second == 0
