@@ -290,7 +290,7 @@ def chart_for_date(spotify: DataFrame, market: str, day: dt.date) -> DataFrame:
     return rows.select(*SPOTIFY_COLUMNS).orderBy(F.asc_nulls_last("rank"), "src_file", "track_name")
 
 
-def busiest_market_latest_day(spotify: DataFrame) -> tuple[str, dt.date]:
+def busiest_market_latest_day(spotify: DataFrame) -> tuple[str | None, dt.date | None]:
     """The market with most rows (ties: smallest name) and its latest chart day."""
     row = (
         spotify.groupBy("market")
@@ -298,7 +298,7 @@ def busiest_market_latest_day(spotify: DataFrame) -> tuple[str, dt.date]:
         .orderBy(F.desc("n"), "market")
         .first()
     )
-    return row["market"], row["latest"]
+    return (row["market"], row["latest"]) if row is not None else (None, None)
 
 
 def chart_for_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +344,7 @@ def filter_track(spotify: DataFrame, title: str) -> DataFrame:
     return spotify.where(F.col("track_name") == F.lit(title))
 
 
-def most_frequent_title(spotify: DataFrame) -> str:
+def most_frequent_title(spotify: DataFrame) -> str | None:
     """The title with most Spotify rows (ties: smallest title)."""
     row = (
         spotify.where(F.col("track_name").isNotNull())
@@ -353,7 +353,7 @@ def most_frequent_title(spotify: DataFrame) -> str:
         .orderBy(F.desc("n"), "track_name")
         .first()
     )
-    return row["track_name"]
+    return row["track_name"] if row is not None else None
 
 
 def filter_track_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,20 +413,29 @@ ORDER BY market, date, rank NULLS LAST
 """
 
 
-def shared_title_song(spotify: DataFrame) -> tuple[str, str]:
+def shared_title_song(spotify: DataFrame) -> tuple[str | None, str | None]:
     """A (title, credits) pair whose title two different songs share on one day.
 
-    The smallest such title is taken, with its smallest credits.
+    The smallest such title is taken, with its smallest credits. When no title
+    is shared, the most frequent (title, credits) pair is taken instead.
     """
+    known = spotify.where(F.col("track_name").isNotNull() & F.col("artist_names").isNotNull())
     shared = (
-        spotify.where(F.col("track_name").isNotNull() & F.col("artist_names").isNotNull())
-        .groupBy("market", "date", "track_name")
+        known.groupBy("market", "date", "track_name")
         .agg(F.countDistinct("artist_names").alias("songs"), F.min("artist_names").alias("credits"))
         .where(F.col("songs") >= 2)
         .orderBy("track_name", "credits")
         .first()
     )
-    return shared["track_name"], shared["credits"]
+    if shared is not None:
+        return shared["track_name"], shared["credits"]
+    common = (
+        known.groupBy("track_name", "artist_names")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), "track_name", "artist_names")
+        .first()
+    )
+    return (common["track_name"], common["artist_names"]) if common is not None else (None, None)
 
 
 def track_evolution_by_artist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,11 +446,19 @@ def track_evolution_by_artist_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 TRACK_EVOLUTION_BY_ARTIST_SQL = """
-WITH pick AS (
+WITH shared AS (
   SELECT track_name, min(artist_names) AS credits FROM spotify_daily
   WHERE track_name IS NOT NULL AND artist_names IS NOT NULL
   GROUP BY market, date, track_name HAVING count(DISTINCT artist_names) >= 2
   ORDER BY track_name, credits LIMIT 1
+),
+common AS (
+  SELECT track_name, artist_names AS credits FROM spotify_daily
+  WHERE track_name IS NOT NULL AND artist_names IS NOT NULL
+  GROUP BY track_name, artist_names ORDER BY count(*) DESC, track_name, artist_names LIMIT 1
+),
+pick AS (
+  SELECT * FROM shared UNION ALL SELECT * FROM common WHERE NOT EXISTS (SELECT 1 FROM shared)
 )
 SELECT market, date, rank FROM spotify_daily s JOIN pick
   ON s.track_name = pick.track_name AND s.artist_names = pick.credits

@@ -133,3 +133,9 @@ def test_chart_calendar_every_weekday_and_year_end(spark):
         assert r.s.weekday() == 4 and 0 <= (r.d - r.s).days <= 6
         assert r.e.weekday() == 3 and 0 <= (r.e - r.d).days <= 6
         assert r.t.weekday() == 3 and 1 <= (r.d - r.t).days <= 7
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_song_history_pick_falls_back_when_no_title_is_shared(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(charts.track_evolution_by_artist_job(spark, tables), charts.TRACK_EVOLUTION_BY_ARTIST_SQL, tables)
