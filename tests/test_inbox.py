@@ -188,3 +188,16 @@ def test_archive_keeps_exact_bytes_once(spark, sf_medium, drops, history):
         if feed is not None and name not in history[feed]:
             expected[(feed, name)] = content
     assert got == expected
+
+
+def test_stamp_period(spark, sf_medium, drops):
+    expected = Counter()
+    for path, _, _, content in drops:
+        name = B.file_name(path)
+        lay, day = B.layout(name), B.file_date(name)
+        if lay is None or day is None:
+            continue
+        start = day - dt.timedelta(days=6) if lay == "youtube_chart" else day
+        for rec in B.parse(bytes(content), lay):
+            expected[(name, rec[0], start, day)] += 1
+    assert _rows(inbox.stamp_period(spark, sf_medium)) == expected

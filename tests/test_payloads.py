@@ -174,3 +174,26 @@ def test_daily_ingest_rerun_adds_nothing(spark, sf_medium, tmp_path):
     tables = {f: read_stored(spark, targets[f], PLATFORM_LOADS[f][3]) for f in targets}
     second = P.daily_api_ingest(spark, payloads, albums, run_date, tables, raw, targets).count()
     assert first > 0 and second == 0
+
+
+def test_deezer_ingest_takes_latest_payload_per_new_chart(spark, sf_medium, saved):
+    loaded = {r.src_file for r in spark.read.parquet(f"{sf_medium}/deezer_daily.parquet").select("src_file").distinct().collect()}
+    latest = {}
+    for p in saved:
+        if p.feed != "deezer" or not (_get(_load(p.body), "tracks") or []):
+            continue
+        key = (p.market, p.fetched_at.date())
+        if key not in latest or (p.fetched_at, p.payload_id) > (latest[key].fetched_at, latest[key].payload_id):
+            latest[key] = p
+    expected = Counter()
+    for (market, day), p in latest.items():
+        name = f"deezer-top100-{market}-{day.isoformat()}.csv"
+        if name in loaded:
+            continue
+        for i, t in enumerate(_get(_load(p.body), "tracks"), start=1):
+            if t is None:
+                continue
+            credits = ", ".join(c["name"] for c in (t.get("contributors") or []) if c.get("name") is not None)
+            expected[(i, t.get("title"), credits, (t.get("album") or {}).get("label"), day, market, name)] += 1
+    got = Counter(tuple(r) for r in P.ingest_deezer_payloads(spark, sf_medium).collect())
+    assert got == expected
