@@ -71,6 +71,45 @@ def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inbox_files(spark, tables_dir).select("file_name", "feed").distinct()
 
 
+# DuckDB: inbox names with the feed and date their names give.
+_NAMES_SQL = r"""
+names AS (
+  SELECT regexp_extract(path, '[^/]*$') AS file_name, modified_at FROM chart_drops
+),
+described AS (
+  SELECT file_name, modified_at,
+         CASE WHEN contains(file_name, 'spotify') THEN 'spotify'
+              WHEN contains(file_name, 'youtube') THEN 'youtube' END AS feed,
+         CASE WHEN regexp_matches(file_name, '-[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(\.[^-]*)?$')
+              THEN try_strptime(regexp_extract(file_name, '-([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(\.[^-]*)?$', 1),
+                                '%Y-%m-%d')::DATE END AS file_date
+  FROM names
+)"""
+
+DATE_FROM_FILENAME_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT DISTINCT file_name, file_date AS chart_date FROM described
+"""
+
+ROUTE_FILES_SQL = f"""
+WITH {_NAMES_SQL}
+SELECT DISTINCT file_name, feed FROM described
+"""
+
+INGEST_FILE_ONCE_SQL = f"""
+WITH {_NAMES_SQL},
+history AS (
+  SELECT DISTINCT 'spotify' AS feed, src_file AS file_name FROM spotify_daily
+  UNION SELECT DISTINCT 'youtube', src_file FROM youtube_weekly
+)
+SELECT d.file_name, count(*) AS copies,
+       CASE WHEN any_value(d.feed) IS NOT NULL AND any_value(d.file_date) IS NOT NULL
+                 AND NOT EXISTS (SELECT 1 FROM history h WHERE h.feed = any_value(d.feed) AND h.file_name = d.file_name)
+            THEN min(d.modified_at) END AS loaded_at
+FROM described d GROUP BY d.file_name
+"""
+
+
 # -------------------------------------------------------------------- scans
 
 

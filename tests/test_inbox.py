@@ -201,3 +201,18 @@ def test_stamp_period(spark, sf_medium, drops):
         for rec in B.parse(bytes(content), lay):
             expected[(name, rec[0], start, day)] += 1
     assert _rows(inbox.stamp_period(spark, sf_medium)) == expected
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (inbox.date_from_filename, inbox.DATE_FROM_FILENAME_SQL),
+        (inbox.route_files, inbox.ROUTE_FILES_SQL),
+        (inbox.ingest_file_once, inbox.INGEST_FILE_ONCE_SQL),
+    ],
+    ids=["date_from_filename", "route_files", "ingest_file_once"],
+)
+def test_name_rules_match_duckdb(spark, odd_dir, job, sql):
+    from oracle import assert_same_rows
+
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)
