@@ -54,9 +54,6 @@ LAYOUT_SCHEMAS = {
     ),
 }
 
-LISTING_COLUMNS = ("path", "modified_at", "length", "content")
-
-
 def layout_fields(layout: str) -> list[tuple[str, str]]:
     """``[(name, type), ...]`` of a layout, in file order."""
     return [tuple(part.strip().split(" ", 1)) for part in LAYOUT_SCHEMAS[layout].split(",")]

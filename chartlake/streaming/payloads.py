@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +27,7 @@ from chartlake.plans.inbox import PLATFORM_LOADS, conformed
 from chartlake.plans.payloads import deezer_api_files, spotify_api_files, youtube_api_files
 from chartlake.sources.inbox import describe_files
 from chartlake.sources.rawzone import RAW_ZONE_SCHEMA, as_listing
-from chartlake.tables import read_stored
-from chartlake.workspace import ensure_checkpoint_dir
+from chartlake.streaming.state import history_file_names, read_if_written
 
 PAYLOAD_SCHEMA = "payload_id BIGINT, feed STRING, market STRING, fetched_at TIMESTAMP_NTZ, body STRING"
 PAYLOAD_LOG_SCHEMA = "payload_id BIGINT, batch_id BIGINT"
@@ -37,13 +35,6 @@ CHART_LOG_SCHEMA = "feed STRING, file_name STRING, fetched_at TIMESTAMP_NTZ, pay
 FEEDS = ("spotify", "deezer", "youtube")
 
 
-def _read_or_none(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    try:
-        return read_stored(spark, path, schema)
-    except AnalysisException:
-        return None  # nothing written there yet
-
-
 class PayloadIngest:
     """``foreachBatch`` handler that loads new API responses into the feed tables.
 
@@ -71,13 +62,8 @@ class PayloadIngest:
         self._history: DataFrame | None = None
 
     def _history_names(self) -> DataFrame:
-        """File names of the history tables, read once per handler and written out."""
         if self._history is None:
-            ensure_checkpoint_dir(self.spark)
-            names = self.spark.createDataFrame([], "feed STRING, file_name STRING")
-            for feed, table in self.history.items():
-                names = names.unionByName(table.select(F.lit(feed).alias("feed"), F.col("src_file").alias("file_name")))
-            self._history = names.distinct().checkpoint()
+            self._history = history_file_names(self.spark, self.history)
         return self._history
 
     def _files(self, payloads: DataFrame) -> DataFrame:
@@ -89,7 +75,7 @@ class PayloadIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         payloads = batch.dropDuplicates(["payload_id"])
-        seen = _read_or_none(self.spark, PAYLOAD_LOG_SCHEMA, self.payload_log)
+        seen = read_if_written(self.spark, PAYLOAD_LOG_SCHEMA, self.payload_log)
         if seen is not None:
             payloads = payloads.join(seen.select("payload_id"), "payload_id", "left_anti")
         payloads = payloads.persist()
@@ -98,7 +84,7 @@ class PayloadIngest:
         files = self._files(payloads).persist()
         stamped = files.select("feed", "file_name", "fetched_at", "payload_id")
         newer = stamped
-        logged = _read_or_none(self.spark, CHART_LOG_SCHEMA, self.chart_log)
+        logged = read_if_written(self.spark, CHART_LOG_SCHEMA, self.chart_log)
         if logged is not None:
             last = logged.groupBy("feed", "file_name").agg(F.max(F.struct("fetched_at", "payload_id")).alias("last"))
             newer = stamped.join(last, ["feed", "file_name"], "left").where(
@@ -107,7 +93,7 @@ class PayloadIngest:
         newer = newer.join(self._history_names(), ["feed", "file_name"], "left_anti")
         chosen = files.join(newer.select("feed", "file_name"), ["feed", "file_name"], "left_semi").persist()
 
-        archived = _read_or_none(self.spark, RAW_ZONE_SCHEMA, self.raw_zone)
+        archived = read_if_written(self.spark, RAW_ZONE_SCHEMA, self.raw_zone)
         to_archive = chosen.select("feed", "file_name", "length", "content")
         if archived is not None:
             to_archive = to_archive.join(archived.select("feed", "file_name"), ["feed", "file_name"], "left_anti")
@@ -139,7 +125,7 @@ def ingested_rows(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     parts = []
     for feed in FEEDS:
         schema = PLATFORM_LOADS[feed][3]
-        table = _read_or_none(spark, schema, tables[feed])
+        table = read_if_written(spark, schema, tables[feed])
         if table is None:
             table = spark.createDataFrame([], schema)
         parts.append(conformed(feed, table))
