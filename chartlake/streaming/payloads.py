@@ -11,7 +11,8 @@ order. :class:`PayloadIngest` handles each micro-batch in ``foreachBatch``:
 * a chart already in the history tables is never touched;
 * new charts are rendered as raw CSV files into the raw zone and their rows
   replace the table partitions of their ``(period, src_file)``, so a replay
-  writes the same rows again.
+  writes the same rows again;
+* responses that yield no chart are appended to a report table, not fatal.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.operators.writes import append_partitioned, replace_partitions
 from chartlake.plans.inbox import PLATFORM_LOADS, conformed
-from chartlake.plans.payloads import deezer_api_files, spotify_api_files, youtube_api_files
+from chartlake.plans.payloads import broken_payloads, deezer_api_files, spotify_api_files, youtube_api_files
 from chartlake.sources.inbox import describe_files
 from chartlake.sources.rawzone import RAW_ZONE_SCHEMA, as_listing
 from chartlake.streaming.state import history_file_names, read_if_written
@@ -51,6 +52,7 @@ class PayloadIngest:
         payload_log: str,
         chart_log: str,
         history: Mapping[str, DataFrame] | None = None,
+        report: str | None = None,
     ):
         self.spark = spark
         self.album_labels = album_labels
@@ -59,6 +61,7 @@ class PayloadIngest:
         self.payload_log = payload_log
         self.chart_log = chart_log
         self.history = dict(history or {})
+        self.report = report
         self._history: DataFrame | None = None
 
     def _history_names(self) -> DataFrame:
@@ -105,6 +108,10 @@ class PayloadIngest:
             rows = shape(listing.where(F.col("layout").isin(*layouts)))
             replace_partitions(rows, table, partitions)
 
+        if self.report is not None:
+            problems = broken_payloads(payloads).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            append_partitioned(problems, self.report, ("batch_id",))
+
         chart_rows = newer.select("feed", "file_name", "fetched_at", "payload_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
         append_partitioned(chart_rows, self.chart_log, ("feed",))
         append_partitioned(payloads.select("payload_id", F.lit(batch_id).cast("bigint").alias("batch_id")), self.payload_log, ("batch_id",))
