@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from oracle import assert_same_rows
@@ -139,3 +140,17 @@ def test_chart_calendar_every_weekday_and_year_end(spark):
 def test_song_history_pick_falls_back_when_no_title_is_shared(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same_rows(charts.track_evolution_by_artist_job(spark, tables), charts.TRACK_EVOLUTION_BY_ARTIST_SQL, tables)
+
+
+def test_results_ignore_input_order_and_partitioning(spark, sf_small):
+    from chartlake.tables import daily_charts
+
+    charts_df = daily_charts(spark, sf_small, "market", "date", "artist_names", "rank", "track_name")
+    shuffled = charts_df.repartition(7).orderBy(F.rand(3))
+    def rows(df):
+        return Counter(map(tuple, df.collect()))
+
+    for op in (charts.count_artists, charts.credit_size_histogram):
+        assert rows(op(charts_df)) == rows(op(shuffled))
+    spotify = charts_df.where("platform = 'spotify'")
+    assert rows(weekly.weekly_mean_rank(spotify)) == rows(weekly.weekly_mean_rank(spotify.repartition(5).orderBy(F.rand(1))))
