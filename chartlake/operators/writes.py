@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 def _by_partition(rows: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     # One task per table partition, so every partition is written as one file.
-    return rows.repartition(*partition_cols)
+    return rows.repartition(*partition_cols) if partition_cols else rows
 
 
 def append_partitioned(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -23,7 +23,10 @@ def append_partitioned(rows: DataFrame, path: str, partition_cols: Sequence[str]
 
     Rows already in the table are never changed or removed.
     """
-    _by_partition(rows, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    writer = _by_partition(rows, partition_cols).write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:

@@ -40,6 +40,7 @@ from chartlake.tables import (
     SPOTIFY_SCHEMA,
     YOUTUBE_SCHEMA,
     YOUTUBE_WEEKLY,
+    read_if_written,
     read_stored,
     read_table,
     schema_columns,
@@ -204,6 +205,9 @@ PLATFORM_LOADS = {
 }
 
 
+FILE_LOG_SCHEMA = "file_name STRING"
+
+
 def load_platform(
     spark: SparkSession,
     files: DataFrame,
@@ -211,23 +215,35 @@ def load_platform(
     history: DataFrame,
     target: str,
     extra: Column | None = None,
+    file_log: str | None = None,
 ) -> DataFrame:
     """Append the platform's new inbox files to the table at ``target``.
 
     ``history`` is the platform's chart table as loaded so far: its ``src_file``
     names are skipped. ``extra`` narrows the files further (a run date).
-    Returns the rows appended, read back from ``target``.
+    With ``file_log``, the loaded names are kept in that small table instead:
+    the first run fills it from ``history``, later runs read only the log,
+    not the whole chart table. Returns the rows appended, read back from ``target``.
     """
     ensure_checkpoint_dir(spark)
     layouts, shape, partitions, schema = PLATFORM_LOADS[platform]
     wanted = F.col("layout").isin(*layouts)
     if extra is not None:
         wanted = wanted & extra
-    fresh = files_to_load(files, wanted, loaded_names(history)).persist()
+    logged = read_if_written(spark, FILE_LOG_SCHEMA, file_log) if file_log is not None else None
+    if file_log is not None and logged is None:
+        append_partitioned(loaded_names(history), file_log, ())
+        logged = read_if_written(spark, FILE_LOG_SCHEMA, file_log)
+    already = logged if logged is not None else loaded_names(history)
+    fresh = files_to_load(files, wanted, already).persist()
     append_partitioned(shape(fresh), target, partitions)
-    # The names just loaded, written out so the result does not hold the files.
+    # The names just loaded, written out before the log changes: writing to a
+    # path refreshes every cached plan that reads it, so ``fresh`` must not be
+    # recomputed against the grown log.
     names = fresh.select(F.col("file_name").alias("src_file")).checkpoint()
     fresh.unpersist()
+    if file_log is not None:
+        append_partitioned(names.select(F.col("src_file").alias("file_name")), file_log, ())
     return read_stored(spark, target, schema).join(names, "src_file", "left_semi").select(*schema_columns(schema))
 
 

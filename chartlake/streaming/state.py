@@ -4,22 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.tables import read_stored
+from chartlake.tables import read_if_written
 from chartlake.workspace import ensure_checkpoint_dir
 
 
-def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
-    """The table at ``path``, or ``None`` when nothing has been written there yet."""
-    try:
-        return read_stored(spark, path, schema)
-    except AnalysisException:
-        return None
-
-
 def history_file_names(spark: SparkSession, history: Mapping[str, DataFrame]) -> DataFrame:
     """``(feed, file_name)`` of every file in the history tables, written out once.
 

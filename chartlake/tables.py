@@ -7,6 +7,7 @@ needs, so Catalyst prunes the scan to them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +63,14 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema_columns(schema))
 
 
+def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The table at ``path`` (see :func:`read_stored`), or ``None`` when nothing is written there yet."""
+    try:
+        return read_stored(spark, path, schema)
+    except AnalysisException:
+        return None
+
+
 def daily_charts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Spotify and Deezer chart rows as one DataFrame with a ``platform`` column.
 

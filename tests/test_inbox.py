@@ -216,3 +216,16 @@ def test_name_rules_match_duckdb(spark, odd_dir, job, sql):
     from oracle import assert_same_rows
 
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_load_with_file_log_reads_log_on_rerun(spark, sf_medium, tmp_path):
+    files = inbox.inbox_files(spark, sf_medium)
+    history = spark.read.parquet(f"{sf_medium}/deezer_daily.parquet")
+    target, log = str(tmp_path / "deezer"), str(tmp_path / "deezer-log")
+    first = inbox.load_platform(spark, files, "deezer", history, target, file_log=log).count()
+    plain = inbox.load_deezer(spark, sf_medium).count()
+    assert first == plain > 0
+    empty_history = spark.createDataFrame([], "src_file string")
+    assert inbox.load_platform(spark, files, "deezer", empty_history, target, file_log=log).count() == 0
+    logged = {r.file_name for r in spark.read.parquet(log).collect()}
+    assert {r.src_file for r in history.select("src_file").distinct().collect()} <= logged
