@@ -236,11 +236,11 @@ def load_platform(
         logged = read_if_written(spark, FILE_LOG_SCHEMA, file_log)
     already = logged if logged is not None else loaded_names(history)
     fresh = files_to_load(files, wanted, already).persist()
-    append_partitioned(shape(fresh), target, partitions)
-    # The names just loaded, written out before the log changes: writing to a
-    # path refreshes every cached plan that reads it, so ``fresh`` must not be
-    # recomputed against the grown log.
+    # The names to load, written out before anything is written: writing to a
+    # path refreshes every cached plan that reads it, and ``history`` is often
+    # the target table itself, so ``fresh`` must not be recomputed afterwards.
     names = fresh.select(F.col("file_name").alias("src_file")).checkpoint()
+    append_partitioned(shape(fresh), target, partitions)
     fresh.unpersist()
     if file_log is not None:
         append_partitioned(names.select(F.col("src_file").alias("file_name")), file_log, ())

@@ -229,3 +229,15 @@ def test_load_with_file_log_reads_log_on_rerun(spark, sf_medium, tmp_path):
     assert inbox.load_platform(spark, files, "deezer", empty_history, target, file_log=log).count() == 0
     logged = {r.file_name for r in spark.read.parquet(log).collect()}
     assert {r.src_file for r in history.select("src_file").distinct().collect()} <= logged
+
+
+def test_load_into_its_own_history_table(spark, sf_medium, tmp_path):
+    # The usual deployment: the table loaded into is also the table of names already loaded.
+    files = inbox.inbox_files(spark, sf_medium)
+    target = str(tmp_path / "youtube")
+    inbox.append_partitioned(spark.read.parquet(f"{sf_medium}/youtube_weekly.parquet"), target, inbox.WEEKLY_PARTITIONS)
+    table = read_stored(spark, target, inbox.YOUTUBE_SCHEMA)
+    first = inbox.load_platform(spark, files, "youtube", table, target).count()
+    assert first == inbox.load_youtube(spark, sf_medium).count() > 0
+    again = read_stored(spark, target, inbox.YOUTUBE_SCHEMA)
+    assert inbox.load_platform(spark, files, "youtube", again, target).count() == 0
