@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -12,6 +14,7 @@ from xxhash import xxh3_64_intdigest
 from chartlake.workspace import new_work_dir
 
 SAMPLE_SPAN = 1 << 30
+FILTER_BITS = 1 << 23
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,6 +58,26 @@ def bounded_sample(rows: DataFrame, key: str, group: str, per_group: int) -> Dat
     return rows.where(reduce(lambda a, b: a | b, chosen, F.lit(False)))
 
 
+def in_filter(keys: DataFrame, column: str) -> Callable[[str], Column]:
+    """A test that holds for every number in ``keys[column]`` and few others.
+
+    It is a bit table of fixed size, so it can go to every executor however
+    many keys there are; with very many it lets more pass, and only costs time.
+    """
+    bits = np.zeros(FILTER_BITS, bool)
+    places = keys.select(F.pmod(column, F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toArrow()["bit"]
+    bits[places.to_numpy()] = True
+    table = keys.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    @F.pandas_udf("boolean")
+    def held(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        unpacked = np.unpackbits(table.value).astype(bool)
+        for numbers in batches:
+            yield pd.Series(unpacked[np.mod(numbers.fillna(0).astype(np.int64), FILTER_BITS)])
+
+    return held
+
+
 def ascii_words(text: str | None, lower: bool = True) -> list[bytes]:
     """UTF-8 words between ASCII white space; only A-Z are lower-cased."""
     if not text:

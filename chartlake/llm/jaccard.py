@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.common import ascii_words, mixed, read_table, window_hashes, word_hashes, written
+from chartlake.llm.common import ascii_words, in_filter, mixed, read_table, window_hashes, word_hashes, written
 from chartlake.operators.fuzzy import connected_components
 
 NGRAM_WORDS = 5
@@ -57,6 +57,11 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def node_of(items: np.ndarray) -> int | None:
+    """One number for a set; ``None`` for the empty one."""
+    return int(mixed(items).sum(dtype=np.uint64).view(np.int64)) if len(items) else None
+
+
 class Signatures:
     """Keys under which linked sets meet, for a similarity of ``percent``."""
 
@@ -146,35 +151,46 @@ NO_SLACK = np.iinfo(np.int32).min
 
 
 def _signed(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, node, n_shingles, keys, slacks``; equal sets have equal ``node``."""
+    """``doc_id, node, n_shingles, keys, slacks``; equal sets have equal ``node``.
+
+    Of equal sets in one task only the first lists its keys.
+    """
     signatures = Signatures(percent)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        listed: set[int | None] = set()
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 items = shingles(text, width)
-                node = int(mixed(items).sum(dtype=np.uint64).view(np.int64)) if len(items) else None
-                out.append((doc_id, node, len(items), *signatures.keys(items)))
+                node = node_of(items)
+                out.append((doc_id, node, len(items), *signatures.keys(items[:0] if node in listed else items)))
+                listed.add(node)
             yield pd.DataFrame(out, columns=["doc_id", "node", "n_shingles", "keys", "slacks"]).astype({"node": "Int64", "doc_id": "Int64"})
 
     schema = "doc_id long, node long, n_shingles long, keys array<long>, slacks array<int>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(sign, schema)
 
 
-def _sets(documents: DataFrame, width: int) -> DataFrame:
+def _sets(texts: DataFrame, width: int) -> DataFrame:
+    """``key, node, size, items`` of ``key, node, size, text``."""
+
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"node": rows["node"], "items": [shingles(t, width).view(np.int64) for t in rows["text"]]})
+            items = [shingles(t, width) for t in rows["text"]]
+            # Rows of one id can differ in text; only the text of this set counts.
+            same = [node_of(i) == node for i, node in zip(items, rows["node"])]
+            yield rows[["key", "node", "size"]].assign(items=[i.view(np.int64) for i in items])[same]
 
-    return documents.select("node", "text").mapInPandas(listed, "node long, items array<long>")
+    return texts.select("key", "node", "size", "text").mapInPandas(listed, "key long, node long, size long, items array<long>")
 
 
 def _lists(signed: DataFrame) -> DataFrame:
     """``key, node, slack, top``: inverted lists of at least two sets; ``top`` has the largest slack."""
     entries = (
         signed.where("node is not null").select("node", F.explode(F.arrays_zip("keys", "slacks")).alias("k"))
-        .select(F.col("k.keys").alias("key"), "node", F.col("k.slacks").alias("slack")).distinct()
+        .select(F.col("k.keys").alias("key"), "node", F.col("k.slacks").alias("slack"))
+        .repartition("key").distinct()
     )
     every = Window.partitionBy("key")
     first = F.max(F.struct("slack", "node")).over(every)
@@ -182,7 +198,9 @@ def _lists(signed: DataFrame) -> DataFrame:
 
 
 def _rarest_shared(groups: DataFrame, near: int, far: int) -> DataFrame:
-    """``key, node, item``: inverted lists in which every pair that shares enough ``items`` meets.
+    """``slot, row``: inverted lists in which every pair of a group that shares enough ``items`` meets.
+
+    ``row`` is the hash of a set's ``key`` and ``node``.
 
     A partner, at most 100 / percent times as large, shares at least ``shared``
     items. Only items that others in the group hold count; of these, rarest
@@ -191,14 +209,16 @@ def _rarest_shared(groups: DataFrame, near: int, far: int) -> DataFrame:
     percent = (far - near) // 2
     least = F.size("items") - F.lit(near / far) * F.col("size") * (1 + 100 / percent)
     shared = F.greatest(F.ceil(least - 1e-6), F.lit(1)).cast("int")
-    holders = F.count("*").over(Window.partitionBy("key", "item"))
+    # Numbers stand for (group, item) and (group, set), so that little is moved.
+    holders = F.count("*").over(Window.partitionBy("slot"))
     return (
-        groups.select("key", "node", shared.alias("shared"), F.explode("items").alias("item"))
+        groups.select("key", F.xxhash64("key", "node").alias("row"), shared.alias("shared"), F.explode("items").alias("item"))
+        .select(F.xxhash64("key", "item").alias("slot"), "row", "shared")
         .withColumn("holders", holders).where("holders > 1")
-        .groupBy("key", "node", "shared").agg(F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("found"))
+        .groupBy("row", "shared").agg(F.sort_array(F.collect_list(F.struct("holders", "slot"))).alias("found"))
         .where(F.size("found") >= F.col("shared"))
-        .select("key", "node", F.explode(F.slice("found", F.lit(1), F.size("found") - F.col("shared") + 1)).alias("f"))
-        .select("key", "node", "f.item").withColumn("holders", holders).where("holders > 1").drop("holders")
+        .select("row", F.explode(F.slice("found.slot", F.lit(1), F.size("found") - F.col("shared") + 1)).alias("slot"))
+        .withColumn("holders", holders).where("holders > 1").drop("holders")
     )
 
 
@@ -209,10 +229,12 @@ def _split(groups: DataFrame, near: int, far: int) -> DataFrame:
     block, part here, so that the rounds start from families of near copies.
     """
     lists = _rarest_shared(groups, near, far)
-    first = F.min("node").over(Window.partitionBy("key", "item"))
-    edges = lists.select("node", first.alias("first")).where("node != first").distinct()
-    families = connected_components(edges.select(F.col("node").alias("a"), F.col("first").alias("b")), [])
-    return groups.drop("key").join(families.withColumnRenamed("component", "key"), "node").select(groups.columns)
+    first = F.min("row").over(Window.partitionBy("slot"))
+    edges = lists.select(F.col("row").alias("a"), first.alias("b")).where("a != b").distinct()
+    families = connected_components(edges, []).select(F.col("node").alias("row"), "component")
+    return groups.join(families, F.xxhash64("key", "node") == F.col("row")).select(
+        F.col("component").alias("key"), "node", "size", "items"
+    )
 
 
 def _round(groups: DataFrame, near: int, far: int) -> tuple[DataFrame, DataFrame]:
@@ -239,7 +261,9 @@ def _round(groups: DataFrame, near: int, far: int) -> tuple[DataFrame, DataFrame
         (F.col("slack") + F.col("top.slack") >= 0) & (F.col("node") != F.col("top.node"))
     ).select(F.col("node").alias("a"), F.col("top.node").alias("b"))
     lists = _rarest_shared(judged, near, far)
-    smaller = lists.join(judged, ["key", "node"]).select(F.xxhash64("key", "item").alias("key"), "node", "size", "items")
+    smaller = lists.join(judged, F.xxhash64("key", "node") == F.col("row")).select(
+        F.col("slot").alias("key"), "node", "size", "items"
+    )
     return links, smaller
 
 
@@ -262,10 +286,9 @@ def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percen
     ).distinct()
     candidates = connected_components(meetings, []).select("node", F.col("component").alias("key"))
     rows = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    chosen = rows.join(candidates, "node").select("doc_id", "node")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(chosen.hint("shuffle_hash"), "doc_id")
-    groups = _sets(texts, width).join(candidates, "node").join(rows.select("node", "size"), "node")
-    groups = written(groups.dropDuplicates(["node"]).select("key", "node", "size", "items"), "jaccard-groups")
+    chosen = written(rows.join(candidates, "node").select("doc_id", "node", "key", "size"), "jaccard-candidates")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").where(in_filter(chosen, "doc_id")("doc_id"))
+    groups = written(_sets(texts.join(chosen.hint("shuffle_hash"), "doc_id"), width), "jaccard-groups")
     groups = written(_split(groups, 100 - percent, 100 + percent), "jaccard-groups")
     while not groups.isEmpty():
         found, smaller = _round(groups, 100 - percent, 100 + percent)
