@@ -222,37 +222,39 @@ def _rarest_shared(groups: DataFrame, near: int, far: int) -> DataFrame:
     )
 
 
-def _split(groups: DataFrame, near: int, far: int) -> DataFrame:
+def _families(groups: DataFrame, near: int, far: int) -> DataFrame:
     """Groups cut down to sets that meet in the inverted lists, directly or through others.
 
-    Sets that only have a common passage in common, or that met by chance in a
-    block, part here, so that the rounds start from families of near copies.
+    Sets that only have a passage in common, or that met by chance in a block,
+    part here, and families of near copies are left.
     """
     lists = _rarest_shared(groups, near, far)
     first = F.min("row").over(Window.partitionBy("slot"))
     edges = lists.select(F.col("row").alias("a"), first.alias("b")).where("a != b").distinct()
     families = connected_components(edges, []).select(F.col("node").alias("row"), "component")
     return groups.join(families, F.xxhash64("key", "node") == F.col("row")).select(
-        F.col("component").alias("key"), "node", "size", "items"
+        F.col("component").alias("key"), "node", "size", "items", F.lit(True).alias("family")
     )
 
 
 def _round(groups: DataFrame, near: int, far: int) -> tuple[DataFrame, DataFrame]:
     """Links within each group, and the smaller groups that may hold more.
 
-    ``groups``: ``key, node, size, items``, ``items`` being what is left of the
-    set after earlier references.
+    ``groups``: ``key, node, size, items, family``, ``items`` being what is left
+    of the set after earlier references. A group is parted into families by the
+    differences that its sets share, and a family into one group for each of them.
     """
     members = groups.groupBy("key").agg(F.count("*").alias("members"))
     common = (
         groups.select("key", F.explode("items").alias("item")).groupBy("key", "item").agg(F.count("*").alias("n"))
-        .join(members, "key").where(2 * F.col("n") > F.col("members"))
+        .where("n > 1").join(members, "key").where(2 * F.col("n") > F.col("members"))
         .groupBy("key").agg(F.collect_list("item").alias("reference"))
     )
     reference = F.coalesce("reference", F.array().cast("array<long>"))
     differences = F.concat(F.array_except("items", reference), F.array_except(reference, "items"))
     judged = written(
-        groups.join(common, "key", "left").select("key", "node", "size", differences.alias("items"))
+        groups.join(common, "key", "left")
+        .select("key", "node", "size", "family", differences.alias("items"))
         .withColumn("slack", near * F.col("size") - far * F.size("items")),
         "jaccard-round",
     )
@@ -260,10 +262,13 @@ def _round(groups: DataFrame, near: int, far: int) -> tuple[DataFrame, DataFrame
     links = judged.join(tops, "key").where(
         (F.col("slack") + F.col("top.slack") >= 0) & (F.col("node") != F.col("top.node"))
     ).select(F.col("node").alias("a"), F.col("top.node").alias("b"))
-    lists = _rarest_shared(judged, near, far)
-    smaller = lists.join(judged, F.xxhash64("key", "node") == F.col("row")).select(
-        F.col("slot").alias("key"), "node", "size", "items"
+    parted = judged.where("family")
+    smaller = _rarest_shared(parted, near, far).join(parted, F.xxhash64("key", "node") == F.col("row")).select(
+        F.col("slot").alias("key"), "node", "size", "items", F.lit(False).alias("family")
     )
+    others = judged.where("not family")
+    if not others.isEmpty():
+        smaller = smaller.unionByName(_families(others, near, far))
     return links, smaller
 
 
@@ -288,8 +293,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percen
     rows = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     chosen = written(rows.join(candidates, "node").select("doc_id", "node", "key", "size"), "jaccard-candidates")
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(in_filter(chosen, "doc_id")("doc_id"))
-    groups = written(_sets(texts.join(chosen.hint("shuffle_hash"), "doc_id"), width), "jaccard-groups")
-    groups = written(_split(groups, 100 - percent, 100 + percent), "jaccard-groups")
+    groups = written(_sets(texts.join(chosen.hint("shuffle_hash"), "doc_id"), width).withColumn("family", F.lit(False)), "jaccard-groups")
     while not groups.isEmpty():
         found, smaller = _round(groups, 100 - percent, 100 + percent)
         links.append(found)
