@@ -17,7 +17,7 @@ sets whose slacks add up to zero or more are linked, for distances add up at
 most; and then both are linked to the set with the largest slack. Any other
 linked pair shares an element of its *differences* to the reference. So each
 group costs one link per member, and inverted lists of the differences give the
-next, smaller groups. With the elements held by most members as the reference,
+next, smaller groups; lists of sets that are all linked by now are dropped. With the elements held by most members as the reference,
 every such list has at most half of the group: a group of a million near copies
 is done in about twenty rounds, mostly in three or four, with no round looking
 at pairs.
@@ -200,7 +200,8 @@ def _lists(signed: DataFrame) -> DataFrame:
 def _rarest_shared(groups: DataFrame, near: int, far: int) -> DataFrame:
     """``slot, row``: inverted lists in which every pair of a group that shares enough ``items`` meets.
 
-    ``row`` is the hash of a set's ``key`` and ``node``.
+    ``row`` is the hash of a set's ``key`` and ``node``. Lists without a
+    ``loose`` set are left out: all of theirs are linked already.
 
     A partner, at most 100 / percent times as large, shares at least ``shared``
     items. Only items that others in the group hold count; of these, rarest
@@ -212,13 +213,14 @@ def _rarest_shared(groups: DataFrame, near: int, far: int) -> DataFrame:
     # Numbers stand for (group, item) and (group, set), so that little is moved.
     holders = F.count("*").over(Window.partitionBy("slot"))
     return (
-        groups.select("key", F.xxhash64("key", "node").alias("row"), shared.alias("shared"), F.explode("items").alias("item"))
-        .select(F.xxhash64("key", "item").alias("slot"), "row", "shared")
+        groups.select("key", F.xxhash64("key", "node").alias("row"), shared.alias("shared"), "loose", F.explode("items").alias("item"))
+        .select(F.xxhash64("key", "item").alias("slot"), "row", "shared", "loose")
         .withColumn("holders", holders).where("holders > 1")
-        .groupBy("row", "shared").agg(F.sort_array(F.collect_list(F.struct("holders", "slot"))).alias("found"))
+        .groupBy("row", "shared", "loose").agg(F.sort_array(F.collect_list(F.struct("holders", "slot"))).alias("found"))
         .where(F.size("found") >= F.col("shared"))
-        .select("row", F.explode(F.slice("found.slot", F.lit(1), F.size("found") - F.col("shared") + 1)).alias("slot"))
-        .withColumn("holders", holders).where("holders > 1").drop("holders")
+        .select("row", "loose", F.explode(F.slice("found.slot", F.lit(1), F.size("found") - F.col("shared") + 1)).alias("slot"))
+        .withColumn("holders", holders).withColumn("open", F.max("loose").over(Window.partitionBy("slot")))
+        .where("open and holders > 1").select("slot", "row")
     )
 
 
@@ -259,9 +261,10 @@ def _round(groups: DataFrame, near: int, far: int) -> tuple[DataFrame, DataFrame
         "jaccard-round",
     )
     tops = judged.groupBy("key").agg(F.max(F.struct("slack", "node")).alias("top"))
-    links = judged.join(tops, "key").where(
-        (F.col("slack") + F.col("top.slack") >= 0) & (F.col("node") != F.col("top.node"))
-    ).select(F.col("node").alias("a"), F.col("top.node").alias("b"))
+    judged = judged.join(tops, "key").withColumn("loose", F.col("slack") + F.col("top.slack") < 0)
+    links = judged.where(~F.col("loose") & (F.col("node") != F.col("top.node"))).select(
+        F.col("node").alias("a"), F.col("top.node").alias("b")
+    )
     parted = judged.where("family")
     smaller = _rarest_shared(parted, near, far).join(parted, F.xxhash64("key", "node") == F.col("row")).select(
         F.col("slot").alias("key"), "node", "size", "items", F.lit(False).alias("family")

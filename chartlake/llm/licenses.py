@@ -1,7 +1,7 @@
 """Licence phrases found by an exact set-similarity join.
 
 A template is a short phrase, such as ``under the mit license``. A text block,
-a window as long as the template, matches when it holds at least a given share
+a window as long as the template or what the text's end leaves of it, matches when it holds at least a given share
 of the template's words. The join finds every such window without comparing
 most of them:
 
