@@ -203,13 +203,14 @@ def _rarest_shared(groups: DataFrame, near: int, far: int) -> DataFrame:
     ``row`` is the hash of a set's ``key`` and ``node``. Lists without a
     ``loose`` set are left out: all of theirs are linked already.
 
-    A partner, at most 100 / percent times as large, shares at least ``shared``
-    items. Only items that others in the group hold count; of these, rarest
+    A partner, at most 100 / percent times as large and with no more slack than
+    the group's largest, shares at least ``shared`` items. Only items that others in the group hold count; of these, rarest
     first, a partner has one before the last ``shared - 1``.
     """
     percent = (far - near) // 2
     least = F.size("items") - F.lit(near / far) * F.col("size") * (1 + 100 / percent)
-    shared = F.greatest(F.ceil(least - 1e-6), F.lit(1)).cast("int")
+    by_slack = -(F.col("slack") + F.col("top.slack")) / (2 * far)
+    shared = F.greatest(F.ceil(least - 1e-6), F.ceil(by_slack - 1e-6), F.lit(1)).cast("int")
     # Numbers stand for (group, item) and (group, set), so that little is moved.
     holders = F.count("*").over(Window.partitionBy("slot"))
     return (
