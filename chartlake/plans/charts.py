@@ -91,7 +91,7 @@ def credit_size_histogram(charts: DataFrame) -> DataFrame:
 def artist_song_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart entries per credited act on every daily chart, largest first."""
     charts = daily_charts(spark, tables_dir, "market", "date", "artist_names")
-    return count_artists(charts).orderBy(*CHART, F.desc("artist_count"), F.asc("artist"))
+    return count_artists(charts).orderBy(F.desc("artist_count"), F.asc("artist"), *CHART)
 
 
 ARTIST_SONG_COUNTS_SQL = f"""
@@ -102,7 +102,7 @@ acts AS (
 )
 SELECT platform, market, date, artist, count(*) AS artist_count
 FROM acts GROUP BY platform, market, date, artist
-ORDER BY platform, market, date, artist_count DESC, artist
+ORDER BY artist_count DESC, artist, platform, market, date
 """
 
 
@@ -201,7 +201,7 @@ FROM charts WHERE artist_names IS NOT NULL
 def artists_per_song_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every daily chart, how many entries credit one, two, three or more acts."""
     charts = daily_charts(spark, tables_dir, "market", "date", "artist_names")
-    return credit_size_histogram(charts).orderBy(*CHART, F.desc("count"), F.asc("number_of_artists"))
+    return credit_size_histogram(charts).orderBy(F.desc("count"), F.asc("number_of_artists"), *CHART)
 
 
 ARTISTS_PER_SONG_HISTOGRAM_SQL = f"""
@@ -209,7 +209,7 @@ WITH {_DAILY_CHARTS_SQL}
 SELECT platform, market, date, CAST(len(string_split(artist_names, ', ')) AS INTEGER) AS number_of_artists,
        count(*) AS count
 FROM charts WHERE artist_names IS NOT NULL
-GROUP BY ALL ORDER BY platform, market, date, count DESC, number_of_artists
+GROUP BY ALL ORDER BY count DESC, number_of_artists, platform, market, date
 """
 
 

@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import date_from_filename, feed_route, file_name_of, layout_of, market_from_filename
 
-# Record splitter: a record is a run of unquoted characters and quoted
-# sections (a quoted section may hold line breaks; an unterminated one runs
-# to the end of the file), ended by CR LF, LF, CR or the end of the text.
+# Record splitter: fields between commas, ended by CR LF, LF, CR or the end of
+# the text. Only a quote at the start of a field opens a quoted section, which
+# may hold line breaks and doubled quotes (an unterminated one runs to the end
+# of the file); any other quote is a character like others.
 # Possessive quantifiers keep the match linear, without backtracking.
-RECORD_PATTERN = r'((?:[^"\r\n]++|"[^"]*+"?)*+)(?:\r\n|\n|\r|$)'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,\r\n]*+'
+RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|$)"
 BYTE_ORDER_MARK = "\ufeff"
 
 # A value that cannot occur in a chart file, used as the CSV null marker so

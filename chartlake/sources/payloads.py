@@ -42,7 +42,7 @@ YOUTUBE_PAYLOAD = (
     "contents STRUCT<sectionListRenderer: STRUCT<contents: ARRAY<STRUCT<musicAnalyticsSectionRenderer: "
     "STRUCT<content: STRUCT<trackTypes: ARRAY<STRUCT<trackViews: ARRAY<" + _TRACK_VIEW + ">>>>>>>>>"
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def distinct_payloads(payloads: DataFrame, feed: str) -> DataFrame:

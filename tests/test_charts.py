@@ -75,18 +75,17 @@ def test_top_artists_tie_cut_is_by_name(spark):
 
 
 def test_weekly_mean_rounds_half_up_and_merges_shared_titles(spark):
-    # Made-up ranks: two songs called "La Bachata" over one week (7 days each).
-    days = [dt.date(2023, 3, 3) + dt.timedelta(days=i) for i in range(7)]
-    a = [7, 7, 6, 6, 6, 7, 7]
-    b = [160, 178, 192, 166, 163, 160, 157]
-    rows = [("es", d, "La Bachata", "X", r) for d, r in zip(days, a)]
-    rows += [("es", d, "La Bachata", "Y", r) for d, r in zip(days, b)]
-    rows += [("es", days[0], "Half", "Z", 86), ("es", days[1], "Half", "Z", 87)]
+    # Invented for this test: two songs share a title on four days, one of them charting on two more.
+    start = dt.date(2024, 5, 3)
+    rows = [("zz", start + dt.timedelta(days=i), "Paper Lantern", "Act One", 10 + i) for i in range(6)]
+    rows += [("zz", start + dt.timedelta(days=i), "Paper Lantern", "Act Two", 40) for i in range(4)]
+    rows += [("zz", start, "Half", "Act Three", 2), ("zz", start + dt.timedelta(days=1), "Half", "Act Three", 3)]
     df = spark.createDataFrame(rows, "market string, date date, track_name string, artist_names string, rank int")
+    # (10 + ... + 15 + 4 * 40) / 10 = 23.5; (2 + 3) / 2 = 2.5
     merged = {r.track_name: r.rank for r in weekly.weekly_mean_rank(df).collect()}
-    assert merged == {"La Bachata": 87.0, "Half": 87.0}
+    assert merged == {"Paper Lantern": 24.0, "Half": 3.0}
     split = {r.artist_names: r.rank for r in weekly.weekly_mean_rank(df, ("track_name", "artist_names")).collect()}
-    assert split == {"X": 7.0, "Y": 168.0, "Z": 87.0}
+    assert split == {"Act One": 13.0, "Act Two": 40.0, "Act Three": 3.0}
 
 
 def test_filter_track_is_exact_and_quote_safe(spark):

@@ -7,6 +7,7 @@ from collections import Counter
 
 import brute_inbox as B
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.plans import inbox
 from chartlake.tables import read_stored
@@ -241,3 +242,13 @@ def test_load_into_its_own_history_table(spark, sf_medium, tmp_path):
     assert first == inbox.load_youtube(spark, sf_medium).count() > 0
     again = read_stored(spark, target, inbox.YOUTUBE_SCHEMA)
     assert inbox.load_platform(spark, files, "youtube", again, target).count() == 0
+
+
+def test_stray_quote_keeps_the_records_after_it(spark):
+    # Made-up text: a quote inside an unquoted field, then quoted fields with a line break and doubled quotes.
+    from chartlake.sources.inbox import RECORD_PATTERN
+
+    text = '1,7" mix,A\n2,"a\n""b"", c",B\r\n3,plain,C'
+    df = spark.createDataFrame([(text,)], "t string")
+    got = df.select(F.regexp_extract_all("t", F.lit(RECORD_PATTERN), F.lit(1))).first()[0]
+    assert [r for r in got if r] == ['1,7" mix,A', '2,"a\n""b"", c",B', "3,plain,C"]

@@ -57,18 +57,21 @@ def _growth(x):
     return f"{round(x * 100, 1)}%"
 
 
-def _ampersand(names):
-    names = [n for n in names if n is not None]
-    if len(names) < 3:
-        return " & ".join(names)
-    return ", ".join(names[:-1]) + " & " + names[-1]
-
-
 def _last_thursday(day):
     back = (day.weekday() - 3) % 7 or 7
     return day - dt.timedelta(days=back)
 
 
+def _credit_texts(spark, acts):
+    """Credits text of each tuple of acts; ``test_ampersand_credits`` checks the text itself."""
+    from chartlake.functions import ampersand_credits
+
+    acts = sorted(acts)
+    rows = [(i, [{"name": n} for n in names]) for i, names in enumerate(acts)]
+    df = spark.createDataFrame(rows, "i int, artists array<struct<name:string>>")
+    return acts, [r.text for r in df.select("i", ampersand_credits(F.col("artists")).alias("text")).orderBy("i").collect()]
+
+
 def test_flatten_spotify(spark, sf_medium, saved, labels):
     expected = Counter()
     for p in saved:
@@ -121,9 +124,12 @@ def test_flatten_youtube(spark, sf_medium, saved):
             names = [a.get("name") for a in (v.get("artists") or [])]
             vid = v.get("encryptedVideoId")
             expected[(p.payload_id, p.market, _last_thursday(p.fetched_at.date()), meta.get("currentPosition"),
-                      -1 if prev is None else prev, v.get("name"), _ampersand(names), meta.get("periodsOnChart"), count,
+                      -1 if prev is None else prev, v.get("name"), tuple(n for n in names if n is not None), meta.get("periodsOnChart"), count,
                       _growth(meta.get("percentViewsChange")), None if vid is None else "https://www.youtube.com/watch?v=" + vid)] += 1
-    got = Counter(tuple(r) for r in P.flatten_youtube_chart(spark, sf_medium).collect())
+    flat = P.flatten_youtube_chart(spark, sf_medium)
+    acts = {names: text for names, text in zip(*_credit_texts(spark, {k[6] for k in expected}))}
+    expected = Counter({(*k[:6], acts[k[6]], *k[7:]): n for k, n in expected.items()})
+    got = Counter(tuple(r) for r in flat.collect())
     assert got == expected
     assert {r.payload_id: r.track_count for r in P.extract_chart_json(spark, sf_medium).collect()} == counts
 
