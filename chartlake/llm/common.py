@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,32 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables that one job writes for its own later steps, and drops once they have served.
+
+    They lie in a new folder made for the job; only what it wrote there is removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = new_work_dir(spark, purpose)
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` stored and read back; a table must be dropped before its name is used again."""
+        if name in self.paths:
+            raise ValueError(f"Work table {name} is still in use")
+        path = f"{self.folder}/{name}-{uuid4().hex}"
+        rows.write.parquet(path)
+        self.paths[name] = path
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def split_words(text: Column, separators: str) -> Column:
     """What lies between runs of ``separators``, a regular expression; nothing for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")

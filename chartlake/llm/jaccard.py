@@ -17,10 +17,10 @@ sets whose slacks add up to zero or more are linked, for distances add up at
 most; and then both are linked to the set with the largest slack. Any other
 linked pair shares an element of its *differences* to the reference. So each
 group costs one link per member, and inverted lists of the differences give the
-next, smaller groups; lists of sets that are all linked by now are dropped. With the elements held by most members as the reference,
-every such list has at most half of the group: a group of a million near copies
-is done in about twenty rounds, mostly in three or four, with no round looking
-at pairs.
+next, smaller groups; lists of sets that are all linked by now are dropped.
+Differences are ordered, and a list carries only those after its own, so a pair
+is looked for only under the first difference it shares. With the elements held
+by most members as the reference, no round looks at pairs.
 
 Defined results: a NULL or empty text has an empty set, linked with nothing; a
 text shorter than one n-gram is one element; equal texts are one group; rows of
@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.common import ascii_words, in_filter, mixed, read_table, window_hashes, word_hashes, written
+from chartlake.llm.common import WorkTables, ascii_words, in_filter, mixed, read_table, window_hashes, word_hashes
 from chartlake.operators.fuzzy import connected_components
 
 NGRAM_WORDS = 5
@@ -197,31 +197,48 @@ def _lists(signed: DataFrame) -> DataFrame:
     return entries.withColumn("top", first).withColumn("n", F.count("*").over(every)).where("n > 1")
 
 
-def _rarest_shared(groups: DataFrame, near: int, far: int) -> DataFrame:
-    """``slot, row``: inverted lists in which every pair of a group that shares enough ``items`` meets.
+def _shared_lists(groups: DataFrame, near: int, far: int) -> DataFrame:
+    """``slot, row, node, size, items, lost``: inverted lists of differences in which partners meet.
 
     ``row`` is the hash of a set's ``key`` and ``node``. Lists without a
     ``loose`` set are left out: all of theirs are linked already.
 
-    A partner, at most 100 / percent times as large and with no more slack than
-    the group's largest, shares at least ``shared`` items. Only items that others in the group hold count; of these, rarest
-    first, a partner has one before the last ``shared - 1``.
+    Differences are ordered rarest first, and partners need to meet only in the
+    first one they share. So a list carries on only the differences after its
+    own; those before it, and those that no other set of the group has, are
+    ``lost``: they stand between the set and any partner found there. A set
+    differs from a partner, at most 100 / percent times as large, in at most
+    ``room`` elements, and both sides' lost ones count. What is left must be
+    shared, so a partner has one of a set's differences before the last
+    ``shared - 1``.
     """
     percent = (far - near) // 2
-    least = F.size("items") - F.lit(near / far) * F.col("size") * (1 + 100 / percent)
-    by_slack = -(F.col("slack") + F.col("top.slack")) / (2 * far)
-    shared = F.greatest(F.ceil(least - 1e-6), F.ceil(by_slack - 1e-6), F.lit(1)).cast("int")
+    room = F.lit(near / far * (1 + 100 / percent)) * F.col("size") + 1e-6
+    least = F.size("items") + F.col("lost") + F.col("least_lost") - room
+    by_slack = -(F.col("slack") + F.col("top.slack")) / (2 * far) - 1e-6
+    shared = F.greatest(F.ceil(least), F.ceil(by_slack), F.lit(1)).cast("int")
+    row = F.xxhash64("key", "node").alias("row")
+    sets = groups.where(F.size("items") >= shared).select(
+        row, "node", "size", "loose", shared.alias("shared"), (F.col("lost") + F.size("items")).alias("differences")
+    )
+    every = Window.partitionBy("slot")
     # Numbers stand for (group, item) and (group, set), so that little is moved.
-    holders = F.count("*").over(Window.partitionBy("slot"))
+    found = (
+        groups.where(F.size("items") >= shared).select("key", row, F.explode("items").alias("item"))
+        .select(F.xxhash64("key", "item").alias("slot"), "row")
+        .withColumn("holders", F.count("*").over(every)).where("holders > 1")
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("holders", "slot"))).alias("found"))
+        .select("row", F.col("found.slot").alias("found")).join(sets, "row").where(F.size("found") >= F.col("shared"))
+    )
+    first = F.slice("found", F.lit(1), F.size("found") - F.col("shared") + 1)
     return (
-        groups.select("key", F.xxhash64("key", "node").alias("row"), shared.alias("shared"), "loose", F.explode("items").alias("item"))
-        .select(F.xxhash64("key", "item").alias("slot"), "row", "shared", "loose")
-        .withColumn("holders", holders).where("holders > 1")
-        .groupBy("row", "shared", "loose").agg(F.sort_array(F.collect_list(F.struct("holders", "slot"))).alias("found"))
-        .where(F.size("found") >= F.col("shared"))
-        .select("row", "loose", F.explode(F.slice("found.slot", F.lit(1), F.size("found") - F.col("shared") + 1)).alias("slot"))
-        .withColumn("holders", holders).withColumn("open", F.max("loose").over(Window.partitionBy("slot")))
-        .where("open and holders > 1").select("slot", "row")
+        found.select("row", "node", "size", "loose", "differences", "found", F.posexplode(first).alias("place", "slot"))
+        .withColumn("items", F.slice("found", F.col("place") + 2, F.size("found")))
+        .select("slot", "row", "node", "size", "loose", "items", (F.col("differences") - 1 - F.size("items")).alias("lost"))
+        .withColumn("open", F.max("loose").over(every)).withColumn("holders", F.count("*").over(every))
+        .withColumn("least_lost", F.min("lost").over(every))
+        .where(F.col("open") & (F.col("holders") > 1) & (F.col("lost") + F.col("least_lost") <= room))
+        .select("slot", "row", "node", "size", "items", "lost")
     )
 
 
@@ -231,22 +248,17 @@ def _families(groups: DataFrame, near: int, far: int) -> DataFrame:
     Sets that only have a passage in common, or that met by chance in a block,
     part here, and families of near copies are left.
     """
-    lists = _rarest_shared(groups, near, far)
+    lists = _shared_lists(groups, near, far).select("slot", "row")
     first = F.min("row").over(Window.partitionBy("slot"))
     edges = lists.select(F.col("row").alias("a"), first.alias("b")).where("a != b").distinct()
     families = connected_components(edges, []).select(F.col("node").alias("row"), "component")
     return groups.join(families, F.xxhash64("key", "node") == F.col("row")).select(
-        F.col("component").alias("key"), "node", "size", "items", F.lit(True).alias("family")
+        F.col("component").alias("key"), "node", "size", "items", "lost", F.lit(True).alias("family")
     )
 
 
-def _round(groups: DataFrame, near: int, far: int) -> tuple[DataFrame, DataFrame]:
-    """Links within each group, and the smaller groups that may hold more.
-
-    ``groups``: ``key, node, size, items, family``, ``items`` being what is left
-    of the set after earlier references. A group is parted into families by the
-    differences that its sets share, and a family into one group for each of them.
-    """
+def _judged(groups: DataFrame, near: int, far: int) -> DataFrame:
+    """``groups`` with each set's differences to its group's reference as ``items``, and its ``slack``."""
     members = groups.groupBy("key").agg(F.count("*").alias("members"))
     common = (
         groups.select("key", F.explode("items").alias("item")).groupBy("key", "item").agg(F.count("*").alias("n"))
@@ -255,25 +267,38 @@ def _round(groups: DataFrame, near: int, far: int) -> tuple[DataFrame, DataFrame
     )
     reference = F.coalesce("reference", F.array().cast("array<long>"))
     differences = F.concat(F.array_except("items", reference), F.array_except(reference, "items"))
-    judged = written(
-        groups.join(common, "key", "left")
-        .select("key", "node", "size", "family", differences.alias("items"))
-        .withColumn("slack", near * F.col("size") - far * F.size("items")),
-        "jaccard-round",
-    )
-    tops = judged.groupBy("key").agg(F.max(F.struct("slack", "node")).alias("top"))
-    judged = judged.join(tops, "key").withColumn("loose", F.col("slack") + F.col("top.slack") < 0)
-    links = judged.where(~F.col("loose") & (F.col("node") != F.col("top.node"))).select(
-        F.col("node").alias("a"), F.col("top.node").alias("b")
-    )
-    parted = judged.where("family")
-    smaller = _rarest_shared(parted, near, far).join(parted, F.xxhash64("key", "node") == F.col("row")).select(
-        F.col("slot").alias("key"), "node", "size", "items", F.lit(False).alias("family")
+    return (
+        groups.join(common, "key", "left").select("key", "node", "size", "lost", "family", differences.alias("items"))
+        .withColumn("slack", near * F.col("size") - far * (F.size("items") + F.col("lost")))
     )
-    others = judged.where("not family")
-    if not others.isEmpty():
-        smaller = smaller.unionByName(_families(others, near, far))
-    return links, smaller
+
+
+def _linked_within(groups: DataFrame, work: WorkTables, near: int, far: int) -> list[DataFrame]:
+    """Links ``a, b`` of ``groups``: ``key, node, size, items, lost, family``.
+
+    ``items`` is what is left of a set after earlier references, ``lost`` the
+    number of elements that no partner in the group shares. Each round links
+    sets to the one nearest to their reference, parts a group into families by
+    the differences that its sets share, and a family into one group for each
+    of them.
+    """
+    links = []
+    while not groups.isEmpty():
+        judged = work.write("judged", _judged(groups, near, far))
+        work.drop("groups")
+        tops = judged.groupBy("key").agg(F.max(F.struct("slack", "node")).alias("top"), F.min("lost").alias("least_lost"))
+        judged = judged.join(tops, "key").withColumn("loose", F.col("slack") + F.col("top.slack") < 0)
+        near_top = judged.where(~F.col("loose") & (F.col("node") != F.col("top.node")))
+        links.append(work.write(f"links-{len(links)}", near_top.select(F.col("node").alias("a"), F.col("top.node").alias("b"))))
+        smaller = _shared_lists(judged.where("family"), near, far).select(
+            F.col("slot").alias("key"), "node", "size", "items", "lost", F.lit(False).alias("family")
+        )
+        others = judged.where("not family")
+        if not others.isEmpty():
+            smaller = smaller.unionByName(_families(others, near, far))
+        groups = work.write("groups", smaller)
+        work.drop("judged")
+    return links
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -281,29 +306,31 @@ def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percen
 
     ``component_id`` is the smallest id that links lead to.
     """
-    signed = written(_signed(documents, width, percent), "jaccard-sets")
-    lists = written(_lists(signed), "jaccard-lists")
+    work = WorkTables(documents.sparkSession, "jaccard")
+    keyed = work.write("keyed", _signed(documents, width, percent))
+    signed = work.write("sets", keyed.select("doc_id", "node", "n_shingles"))
+    lists = work.write("lists", _lists(keyed))
+    work.drop("keyed")
     # Small sets: the lists are of true subsets, so slacks are known and links follow.
     small = lists.where(F.col("slack") != int(NO_SLACK))
-    links = [
+    links = work.write(
+        "links",
         small.where((F.col("slack") + F.col("top.slack") >= 0) & (F.col("node") != F.col("top.node")))
-        .select(F.col("node").alias("a"), F.col("top.node").alias("b"))
-    ]
+        .select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct(),
+    )
     # Large sets: those that share a block, directly or through others, form the first groups.
     meetings = lists.where((F.col("slack") == int(NO_SLACK)) & (F.col("node") != F.col("top.node"))).select(
         F.col("node").alias("a"), F.col("top.node").alias("b")
     ).distinct()
     candidates = connected_components(meetings, []).select("node", F.col("component").alias("key"))
+    work.drop("lists")
     rows = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    chosen = written(rows.join(candidates, "node").select("doc_id", "node", "key", "size"), "jaccard-candidates")
+    chosen = work.write("candidates", rows.join(candidates, "node").select("doc_id", "node", "key", "size"))
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(in_filter(chosen, "doc_id")("doc_id"))
-    groups = written(_sets(texts.join(chosen.hint("shuffle_hash"), "doc_id"), width).withColumn("family", F.lit(False)), "jaccard-groups")
-    while not groups.isEmpty():
-        found, smaller = _round(groups, 100 - percent, 100 + percent)
-        links.append(found)
-        groups = written(smaller, "jaccard-groups")
-    edges = links[0]
-    for more in links[1:]:
+    sets = _sets(texts.join(chosen.hint("shuffle_hash"), "doc_id"), width)
+    groups = work.write("groups", sets.withColumn("lost", F.lit(0)).withColumn("family", F.lit(False)))
+    edges = links
+    for more in _linked_within(groups, work, 100 - percent, 100 + percent):
         edges = edges.unionByName(more)
     # Rows of one id belong together even where their texts differ.
     sets_of_id = signed.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
