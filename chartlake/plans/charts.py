@@ -339,6 +339,31 @@ SELECT * FROM youtube_weekly WHERE start_date = (SELECT max(start_date) FROM you
 """
 
 
+def youtube_chart_for_week(youtube: DataFrame, market: str, start: dt.date) -> DataFrame:
+    """One YouTube chart in full, by rank (NULL ranks last): every stored row of a market and week."""
+    chart = filter_period(youtube, start).where(F.col("market") == F.lit(market))
+    return chart.select(*YOUTUBE_COLUMNS).orderBy(F.asc_nulls_last("rank"))
+
+
+def youtube_chart_for_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest YouTube chart of the market with most rows."""
+    youtube = read_table(spark, tables_dir, YOUTUBE_WEEKLY)
+    markets = youtube.groupBy("market").agg(F.count("*").alias("n"), F.max("start_date").alias("latest"))
+    chosen = markets.orderBy(F.desc("n"), "market").first()
+    if chosen is None:
+        return youtube.select(*YOUTUBE_COLUMNS)
+    return youtube_chart_for_week(youtube, chosen.market, chosen.latest)
+
+
+YOUTUBE_CHART_FOR_WEEK_SQL = """
+WITH chosen AS (
+  SELECT market, max(start_date) AS start_date FROM youtube_weekly GROUP BY market ORDER BY count(*) DESC, market LIMIT 1
+)
+SELECT rank, artist_names, track_name, start_date, end_date, market, src_file
+FROM youtube_weekly SEMI JOIN chosen USING (market, start_date) ORDER BY rank NULLS LAST
+"""
+
+
 def filter_track(spotify: DataFrame, title: str) -> DataFrame:
     """Spotify rows of one exact title (case, spaces and Unicode form matter)."""
     return spotify.where(F.col("track_name") == F.lit(title))

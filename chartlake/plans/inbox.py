@@ -14,6 +14,7 @@ file (:mod:`chartlake.operators.writes`).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,6 +248,37 @@ def load_platform(
     return read_stored(spark, target, schema).join(names, "src_file", "left_semi").select(*schema_columns(schema))
 
 
+def skipped_files(files: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """Inbox names of which the loads leave out some copy: ``file_name, platform, reason, copies``.
+
+    ``histories``: each platform's chart table. Only names are compared, never contents.
+    """
+    platform = F.lit(None).cast("string")
+    for name, (layouts, *_) in PLATFORM_LOADS.items():
+        platform = F.when(F.col("layout").isin(*layouts), name).otherwise(platform)
+    loaded = [loaded_names(h).select(F.lit(p).alias("platform"), "file_name", F.lit(True).alias("loaded")) for p, h in histories.items()]
+    names = files.groupBy("file_name", platform.alias("platform"), "file_date").agg(F.count("*").alias("n"))
+    reason = (
+        F.when(F.col("platform").isNull(), "unknown_layout").when(F.col("file_date").isNull(), "no_date")
+        .when(F.col("loaded"), "already_loaded").when(F.col("n") > 1, "later_copy")
+    )
+    return (
+        names.join(reduce(DataFrame.unionByName, loaded), ["platform", "file_name"], "left")
+        .withColumn("reason", reason).where("reason is not null")
+        .select("file_name", "platform", "reason", F.when(F.col("reason") == "later_copy", F.col("n") - 1).otherwise(F.col("n")).alias("copies"))
+    )
+
+
+def load_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report table of what the three batch loads leave out of the inbox, and why."""
+    tables = {"spotify": SPOTIFY_DAILY, "deezer": DEEZER_DAILY, "youtube": YOUTUBE_WEEKLY}
+    histories = {platform: read_table(spark, tables_dir, table) for platform, table in tables.items()}
+    skipped = skipped_files(inbox_files(spark, tables_dir), histories)
+    path = new_work_dir(spark, "load-skips")
+    skipped.write.parquet(path)
+    return spark.read.schema(skipped.schema).parquet(path)
+
+
 def _load_job(spark: SparkSession, tables_dir: str, platform: str, table: str) -> DataFrame:
     files = inbox_files(spark, tables_dir)
     history = read_table(spark, tables_dir, table)
@@ -391,10 +423,36 @@ def archive_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stored(spark, raw_zone, schema)
 
 
-def remaining_inbox(files: DataFrame) -> DataFrame:
-    """Inbox rows left after archiving: every copy of a routed name is processed,
-    so only unrouted files stay."""
-    return files.where(F.col("feed").isNull())
+def remaining_inbox(files: DataFrame, history_names: DataFrame) -> DataFrame:
+    """Inbox files left once the raw zone holds its copies, with the ``reason`` each one stays.
+
+    The copy that :func:`files_to_archive` takes of each routed name leaves the
+    inbox. Unrouted files stay, and so do other copies of a name that is taken.
+    """
+    file = ["path", "file_name", "feed", "modified_at", "length", "digest"]
+    hashed = files.withColumn("digest", F.sha2("content", 256))
+    fresh = hashed.where("feed is not null").select(*file, "content").join(
+        history_names.select("feed", "file_name"), ["feed", "file_name"], "left_anti"
+    )
+    archived = earliest_copies(fresh).select("path", "modified_at", "length", "digest")
+    reason = F.when(F.col("feed").isNull(), "unrouted").otherwise("name_taken")
+    return (
+        hashed.select(*file).distinct().join(archived, ["path", "modified_at", "length", "digest"], "left_anti")
+        .select("file_name", "modified_at", "length", reason.alias("reason"))
+    )
+
+
+def clear_inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What still lies in the inbox after archiving, and why; it is read from the stored new listing.
+
+    The raw copies are written first, so a file is only left out of the new
+    listing when its copy is safe.
+    """
+    archive_raw_files(spark, tables_dir)
+    left = remaining_inbox(inbox_files(spark, tables_dir), routed_history_names(spark, tables_dir))
+    path = new_work_dir(spark, "inbox-left")
+    left.write.parquet(path)
+    return spark.read.schema(left.schema).parquet(path)
 
 
 # --------------------------------------------------------------- validation

@@ -17,6 +17,8 @@ YOUTUBE_WEEKLY = "youtube_weekly"
 CHART_DROPS = "chart_drops"
 CHART_PAYLOADS = "chart_payloads"
 ALBUM_LABELS = "album_labels"
+# Daily charts of all platforms with every field of the export files.
+ALL_DAILY_CHARTS = "daily_charts"
 
 # Stored column order of each chart table. Deezer keeps the title before the
 # credits, so tables are always combined by name, never by position.

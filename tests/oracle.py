@@ -20,6 +20,7 @@ CHART_TABLES = (
     "chart_drops",
     "chart_payloads",
     "album_labels",
+    "daily_charts",
 )
 
 

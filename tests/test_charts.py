@@ -9,7 +9,7 @@ import pytest
 from oracle import assert_same_rows
 from pyspark.sql import functions as F
 
-from chartlake.plans import charts, trends, weekly
+from chartlake.plans import charts, spread, trends, weekly
 
 CASES = [
     (charts.artist_song_counts, charts.ARTIST_SONG_COUNTS_SQL),
@@ -36,6 +36,12 @@ CASES = [
     (weekly.weekly_top_tracks, weekly.WEEKLY_TOP_TRACKS_SQL),
     (weekly.join_charts_outer, weekly.JOIN_CHARTS_OUTER_SQL),
     (weekly.fill_missing_rank, weekly.FILL_MISSING_RANK_SQL),
+    (charts.youtube_chart_for_week_job, charts.YOUTUBE_CHART_FOR_WEEK_SQL),
+    (spread.song_spread, spread.SONG_SPREAD_SQL),
+    (spread.weekly_chart_by_streams, spread.WEEKLY_CHART_BY_STREAMS_SQL),
+    (spread.platform_first_weeks, spread.PLATFORM_FIRST_WEEKS_SQL),
+    (spread.artist_collaborations, spread.ARTIST_COLLABORATIONS_SQL),
+    (spread.market_overlap, spread.MARKET_OVERLAP_SQL),
 ]
 
 

@@ -252,3 +252,41 @@ def test_stray_quote_keeps_the_records_after_it(spark):
     df = spark.createDataFrame([(text,)], "t string")
     got = df.select(F.regexp_extract_all("t", F.lit(RECORD_PATTERN), F.lit(1))).first()[0]
     assert [r for r in got if r] == ['1,7" mix,A', '2,"a\n""b"", c",B', "3,plain,C"]
+
+
+def _drops(spark):
+    """An invented inbox: undated, repeated, loaded and unrouted files."""
+    day = dt.datetime(2024, 1, 5)
+    later = day + dt.timedelta(hours=1)
+    names = [
+        ("spotify-top50-es-2024-01-05.csv", day, b"b"), ("spotify-top50-es-2024-01-05.csv", day, b"a2"),
+        ("spotify-top50-es-2024-01-05.csv", later, b"c"), ("spotify-top50-es.csv", day, b"x"),
+        ("deezer-top100-es.csv", day, b"x"), ("deezer-top100-es-2024-01-05.csv", day, b"x"),
+        ("youtube-top100-es-2024-01-04.csv", day, b"x"), ("notes.txt", day, b"x"), ("notes.txt", day, b"x"),
+    ]
+    rows = [(f"/in/{n}", t, len(c), bytearray(c)) for n, t, c in names]
+    return inbox.describe_files(spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length long, content binary"))
+
+
+def test_skipped_files_name_their_reason(spark):
+    loaded = spark.createDataFrame([("youtube-top100-es-2024-01-04.csv",)], "src_file string")
+    none = loaded.where("false")
+    got = inbox.skipped_files(_drops(spark), {"spotify": none, "deezer": none, "youtube": loaded}).collect()
+    assert {tuple(r) for r in got} == {
+        ("spotify-top50-es-2024-01-05.csv", "spotify", "later_copy", 2),
+        ("spotify-top50-es.csv", "spotify", "no_date", 1),
+        ("deezer-top100-es.csv", "deezer", "no_date", 1),
+        ("youtube-top100-es-2024-01-04.csv", "youtube", "already_loaded", 1),
+        ("notes.txt", None, "unknown_layout", 2),
+    }
+
+
+def test_inbox_keeps_what_was_not_archived(spark):
+    history = spark.createDataFrame([("youtube", "youtube-top100-es-2024-01-04.csv")], "feed string, file_name string")
+    got = inbox.remaining_inbox(_drops(spark), history).collect()
+    assert sorted((r.file_name, r.length, r.reason) for r in got) == [
+        ("deezer-top100-es-2024-01-05.csv", 1, "unrouted"), ("deezer-top100-es.csv", 1, "unrouted"),
+        ("notes.txt", 1, "unrouted"),
+        ("spotify-top50-es-2024-01-05.csv", 1, "name_taken"), ("spotify-top50-es-2024-01-05.csv", 1, "name_taken"),
+        ("youtube-top100-es-2024-01-04.csv", 1, "name_taken"),
+    ]
