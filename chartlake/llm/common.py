@@ -53,6 +53,12 @@ class WorkTables:
         self.paths[name] = path
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def rename(self, name: str, new: str) -> None:
+        """Have the stored table ``name`` known as ``new``; its files stay where they are."""
+        if new in self.paths:
+            raise ValueError(f"Work table {new} is still in use")
+        self.paths[new] = self.paths.pop(name)
+
     def drop(self, name: str) -> None:
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))

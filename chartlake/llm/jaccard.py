@@ -42,7 +42,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.common import WorkTables, ascii_words, in_filter, mixed, read_table, window_hashes, word_hashes
-from chartlake.operators.fuzzy import connected_components
+from chartlake.llm.components import linked_components
 
 NGRAM_WORDS = 5
 SIMILARITY = 80
@@ -242,7 +242,7 @@ def _shared_lists(groups: DataFrame, near: int, far: int) -> DataFrame:
     )
 
 
-def _families(groups: DataFrame, near: int, far: int) -> DataFrame:
+def _families(groups: DataFrame, work: WorkTables, near: int, far: int) -> DataFrame:
     """Groups cut down to sets that meet in the inverted lists, directly or through others.
 
     Sets that only have a passage in common, or that met by chance in a block,
@@ -250,8 +250,8 @@ def _families(groups: DataFrame, near: int, far: int) -> DataFrame:
     """
     lists = _shared_lists(groups, near, far).select("slot", "row")
     first = F.min("row").over(Window.partitionBy("slot"))
-    edges = lists.select(F.col("row").alias("a"), first.alias("b")).where("a != b").distinct()
-    families = connected_components(edges, []).select(F.col("node").alias("row"), "component")
+    edges = lists.select(F.col("row").alias("a"), first.alias("b")).where("a != b")
+    families = linked_components(edges, work, "families").select(F.col("node").alias("row"), "component")
     return groups.join(families, F.xxhash64("key", "node") == F.col("row")).select(
         F.col("component").alias("key"), "node", "size", "items", "lost", F.lit(True).alias("family")
     )
@@ -294,10 +294,13 @@ def _linked_within(groups: DataFrame, work: WorkTables, near: int, far: int) ->
             F.col("slot").alias("key"), "node", "size", "items", "lost", F.lit(False).alias("family")
         )
         others = judged.where("not family")
-        if not others.isEmpty():
-            smaller = smaller.unionByName(_families(others, near, far))
+        parted = not others.isEmpty()
+        if parted:
+            smaller = smaller.unionByName(_families(others, work, near, far))
         groups = work.write("groups", smaller)
         work.drop("judged")
+        if parted:
+            work.drop("families")
     return links
 
 
@@ -321,11 +324,12 @@ def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percen
     # Large sets: those that share a block, directly or through others, form the first groups.
     meetings = lists.where((F.col("slack") == int(NO_SLACK)) & (F.col("node") != F.col("top.node"))).select(
         F.col("node").alias("a"), F.col("top.node").alias("b")
-    ).distinct()
-    candidates = connected_components(meetings, []).select("node", F.col("component").alias("key"))
+    )
+    candidates = linked_components(meetings, work, "meetings").select("node", F.col("component").alias("key"))
     work.drop("lists")
     rows = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     chosen = work.write("candidates", rows.join(candidates, "node").select("doc_id", "node", "key", "size"))
+    work.drop("meetings")
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(in_filter(chosen, "doc_id")("doc_id"))
     sets = _sets(texts.join(chosen.hint("shuffle_hash"), "doc_id"), width)
     groups = work.write("groups", sets.withColumn("lost", F.lit(0)).withColumn("family", F.lit(False)))
@@ -335,7 +339,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percen
     # Rows of one id belong together even where their texts differ.
     sets_of_id = signed.where("node is not null").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
     edges = edges.unionByName(sets_of_id.where("a != b").select("a", "b"))
-    components = connected_components(edges.distinct(), []).select("node", "component")
+    components = linked_components(edges, work, "components")
     grouped = signed.select("doc_id", "n_shingles", "node").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
