@@ -264,8 +264,12 @@ def _covering_terms(odds: dict[str, float], documents_of: dict[str, set[int]]) -
     return sorted(kept)
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Learn the lexicon from ``labelled`` (``text``, ``toxic`` 0/1), a sample of bounded size."""
+def fit_toxicity(labelled: DataFrame, prior: float | None = None) -> ToxicityModel:
+    """Learn the lexicon from ``labelled`` (``text``, ``toxic`` 0/1), a sample of bounded size.
+
+    ``prior``: log-odds of a toxic document; by default those of the sample,
+    which are right only if it holds both classes in their true proportion.
+    """
     labelled = (
         labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
         .select("text", F.col("toxic").cast("int").alias("toxic")).distinct().persist()
@@ -289,7 +293,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     }
     found = terms.where((F.col("toxic") == 1) & F.col("term").isin(list(odds)))
     documents_of = {r[0]: set(r[1]) for r in found.groupBy("term").agg(F.collect_set("document")).collect()}
-    model = ToxicityModel(math.log(toxic / clean), {term: odds[term] for term in _covering_terms(odds, documents_of)})
+    prior = math.log(toxic / clean) if prior is None else prior
+    model = ToxicityModel(prior, {term: odds[term] for term in _covering_terms(odds, documents_of)})
     model.misspelled = _misspelling_odds(labelled, model, toxic, clean)
     labelled.unpersist()
     return model
@@ -337,6 +342,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int = SA
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
+def toxic_log_odds(documents: DataFrame, labels: DataFrame) -> float | None:
+    """Log-odds of the toxic class among all labelled documents with a text; ``None`` if a class is missing."""
+    readable = documents.where(F.col("text").isNotNull()).select("doc_id")
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    n = {r[0]: r[1] for r in known.join(readable, "doc_id", "left_semi").groupBy("toxic").count().collect()}
+    return math.log(n[1] / n[0]) if len(n) == 2 else None
+
+
+def learned_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model of all ``labels``: terms from a sample of each class, the share of toxic documents from all."""
+    return fit_toxicity(labelled_sample(documents, labels), toxic_log_odds(documents, labels))
+
+
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity; a quarter of the documents is held out from learning.
 
@@ -345,7 +363,7 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").where(~in_fold("doc_id", 4, 2))
-    model = fit_toxicity(labelled_sample(documents, labels))
+    model = learned_toxicity(documents, labels)
     scored = documents.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), toxicity_of(model).alias("found"))
     return scored.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
@@ -355,5 +373,5 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those scored as toxic; all their columns are kept."""
-    model = fit_toxicity(labelled_sample(documents, labels))
+    model = learned_toxicity(documents, labels)
     return documents.where(toxicity_of(model)["score"] < TOXIC_FROM)

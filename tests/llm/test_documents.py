@@ -127,6 +127,17 @@ def test_misspelled_and_quoted_terms():
     assert plain[0] > toxicity.TOXIC_FROM > quoted[0] and model.score(None) == model.score("")
 
 
+def test_toxic_share_is_that_of_all_labels(spark):
+    """With more toxic documents than the lexicon is learned from, plain texts stay clean."""
+    toxic = toxicity.SAMPLE_PER_CLASS + 1000
+    # Made-up texts; "vilest" stands in for an insult.
+    rows = spark.range(5 * toxic).selectExpr(
+        "id as doc_id", "concat('note ', id, if(id % 5 = 0, ' vilest', ' kind')) as text", "int(id % 5 = 0) as toxic"
+    )
+    kept = toxicity.clean_documents(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    assert kept.selectExpr("count(*)", "count_if(doc_id % 5 = 0)").first()[:] == (4 * toxic, 0)
+
+
 def test_language_of_odd_texts():
     import pandas as pd
 
