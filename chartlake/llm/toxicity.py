@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -158,19 +158,24 @@ class TermAutomaton:
 
 @dataclass
 class ToxicityModel:
-    """Terms with their log-odds, exact and misspelled, and the log-odds of a document without terms."""
+    """Terms with their log-odds, exact and misspelled, and the log-odds of a document without terms.
+
+    ``forms`` are whole words that start with a stem, each with that stem. They
+    count as the stem, and let words be misspelled whose stem is too short for it.
+    """
 
     prior: float
     exact: dict[str, float]
     misspelled: dict[str, float] = field(default_factory=dict)
+    forms: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.automaton = TermAutomaton(sorted(self.exact))
+        self.automaton = TermAutomaton(sorted(self.exact.keys() | self.forms.keys()))
         self.hits: dict[str, tuple[str, int]] = {}
         self.known: set[str] = set()
 
     def __getstate__(self):
-        return {"prior": self.prior, "exact": self.exact, "misspelled": self.misspelled}
+        return {"prior": self.prior, "exact": self.exact, "misspelled": self.misspelled, "forms": self.forms}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
@@ -182,7 +187,8 @@ class ToxicityModel:
         words = set(WORD.findall(lowered))
         for word in words - self.known:
             if found := self.automaton.match(word):
-                self.hits[word] = found
+                term, edits = found
+                self.hits[word] = self.forms.get(term, term), edits
         if len(self.known) > KNOWN_WORDS:
             self.known, self.hits = set(), {w: self.hits[w] for w in words & self.hits.keys()}
         self.known |= words
@@ -264,6 +270,15 @@ def _covering_terms(odds: dict[str, float], documents_of: dict[str, set[int]]) -
     return sorted(kept)
 
 
+def _whole_forms(kept: list[str], candidates: Iterable[str]) -> dict[str, str]:
+    """Whole words among ``candidates`` that start with a kept stem, each with that stem."""
+    stems = {term for term in kept if not term.endswith(WORD_END)}
+    return {
+        word: word[:n] for word in candidates if word.endswith(WORD_END)
+        for n in STEM_LENGTHS if n < len(word) and word[:n] in stems
+    }
+
+
 def fit_toxicity(labelled: DataFrame, prior: float | None = None) -> ToxicityModel:
     """Learn the lexicon from ``labelled`` (``text``, ``toxic`` 0/1), a sample of bounded size.
 
@@ -294,7 +309,8 @@ def fit_toxicity(labelled: DataFrame, prior: float | None = None) -> ToxicityMod
     found = terms.where((F.col("toxic") == 1) & F.col("term").isin(list(odds)))
     documents_of = {r[0]: set(r[1]) for r in found.groupBy("term").agg(F.collect_set("document")).collect()}
     prior = math.log(toxic / clean) if prior is None else prior
-    model = ToxicityModel(prior, {term: odds[term] for term in _covering_terms(odds, documents_of)})
+    kept = _covering_terms(odds, documents_of)
+    model = ToxicityModel(prior, {term: odds[term] for term in kept}, forms=_whole_forms(kept, odds))
     model.misspelled = _misspelling_odds(labelled, model, toxic, clean)
     labelled.unpersist()
     return model

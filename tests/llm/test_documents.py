@@ -138,6 +138,16 @@ def test_toxic_share_is_that_of_all_labels(spark):
     assert kept.selectExpr("count(*)", "count_if(doc_id % 5 = 0)").first()[:] == (4 * toxic, 0)
 
 
+def test_misspelling_of_a_term_with_inflected_forms(spark):
+    # Made-up texts; "vilest" and "vilests" stand in for an insult and its plural, "vliest" for a misspelling.
+    insults = ["vilest"] * 20 + ["vilests"] * 10 + ["vliest"] * 10
+    rows = [(f"note {i} {word}", 1) for i, word in enumerate(insults)] + [(f"note {i} kind", 0) for i in range(400)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert [model.find(w)[0][:2] for w in ("vilest", "vilests")] == [("vilest", 0)] * 2
+    assert all(model.find(w)[0][:2] == ("vilest", 1) for w in ("vi1est", "vilset", "vilets"))
+    assert model.score("so vi1est")[0] > toxicity.TOXIC_FROM > model.score("so kind")[0]
+
+
 def test_language_of_odd_texts():
     import pandas as pd
 
