@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -170,11 +171,10 @@ def test_quality_counts():
 def test_search_equals_scoring_everything(documents, texts):
     import math
 
-    asked = search.characteristic_terms(documents.where("doc_id % 5 = 0"))
-    terms = {}
-    for r in asked.collect():
-        terms.setdefault(r.query_id, []).append(r.term)
-    held = [dict(zip(*(a.tolist() for a in search.term_counts(t)))) for t in texts]
+    asked = search.query_terms(documents.where("doc_id % 5 = 0"))
+    held = [Counter(re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())) for t in texts]
+    terms = {i: list(h) for i, h in enumerate(held) if i % 5 == 0}
+    assert max(map(len, terms.values())) > 50
     mean = sum(sum(h.values()) for h in held) / len(held)
     got = {}
     for r in search.search(documents, asked, k=4).orderBy("query_id", "rank").collect():
@@ -187,7 +187,7 @@ def test_search_equals_scoring_everything(documents, texts):
             score = sum(math.log(1 + (len(held) - df[t] + 0.5) / (df[t] + 0.5)) * h[t] * (search.K1 + 1) / (h[t] + norm) for t in wanted if t in h)
             if score:
                 scores.append((round(-score, 9), i))
-        assert got[query] == sorted(scores)[:4]
+        assert got.get(query, []) == sorted(scores)[:4]
 
 
 def test_empty_tables_give_empty_results(spark, documents):
@@ -198,5 +198,5 @@ def test_empty_tables_give_empty_results(spark, documents):
     assert toxicity.fit_toxicity(none.selectExpr("text", "score as toxic")).score("any")[0] == 0.0
     assert language.fit_languages(none).identify("any")[0] == "und"
     assert licenses.find_templates(none, licenses.PHRASES).count() == 0
-    assert search.search(none, search.characteristic_terms(none)).count() == 0
+    assert search.search(none, search.query_terms(none)).count() == 0
     assert quality.fit_quality(none, none).score("any") == 0.0
