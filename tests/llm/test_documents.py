@@ -64,6 +64,21 @@ def test_license_phrases_and_near_phrases(documents):
     }
 
 
+def test_license_notices_and_texts(spark):
+    mit = next(text for text, label in licenses.TEXTS.items() if label == "mit")
+    wanted = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+        "Licensed under the GNU Lesser General Public License, version 3.": "",
+        "Licensed under the Apache License, Version 2.0.": "apache-2",
+        "Released under the MIT License.": "mit",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        f"Copyright someone. {mit.replace('claim', 'claims')} int main": "mit",
+    } | {f"x {text} y": label for text, label in licenses.TEXTS.items()}
+    rows = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.license_labels(rows).collect()}
+    assert got == dict(enumerate(wanted.values()))
+
+
 def test_archives_give_back_every_payload(spark):
     long = "é<p>" * 9000
     html = [None, "", "short", "short", long, long, "WARC/1.1\r\n" * 50 + "\r\n\r\n", "x" * 100, "x" * 100]
