@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.common import read_table, written
+from chartlake.llm.jaccard import near_duplicate_groups
 from chartlake.llm.mixing import word_count
 
 SEQUENCE_WORDS = 4096
@@ -114,9 +115,20 @@ def sizes_of(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", word_count(F.col("text")).alias("size"), "source", F.xxhash64(plain).alias("cluster"))
 
 
+def near_copy_sizes(documents: DataFrame) -> DataFrame:
+    """``doc_id, size, source, cluster``; near duplicates are one cluster.
+
+    Rows without an id are in no near-duplicate group and keep the cluster of their text.
+    """
+    groups = near_duplicate_groups(documents).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("near"))
+    return sizes_of(documents).join(groups, "doc_id", "left").select(
+        "doc_id", "size", "source", F.coalesce("near", "cluster").alias("cluster")
+    )
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every document's words stand in sequences of 4,096 words."""
-    return pack(sizes_of(read_table(spark, tables_dir, "documents")))
+    """Where every document's words stand in sequences of 4,096 words, near duplicates in different ones."""
+    return pack(near_copy_sizes(read_table(spark, tables_dir, "documents")))
 
 
 def packed_documents(documents: DataFrame) -> DataFrame:

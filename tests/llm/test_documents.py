@@ -133,6 +133,14 @@ def test_packing_respects_room_and_conflicts(spark):
         assert (bin_rows.doc_id % 60).is_unique
 
 
+def test_near_copies_are_packed_apart(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words[:-1], f"own{i}"]), "s") for i in range(6)] + [(None, "without id", "s")]
+    sizes = packing.near_copy_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    places = packing.pack(sizes).collect()
+    assert len(places) == 7 and len({p.bin_id for p in places if p.doc_id is not None}) == 6
+
+
 def test_misspelled_and_quoted_terms():
     model = toxicity.ToxicityModel(-2.0, {"rotten$": 6.0, "foulmou": 6.0}, {"rotten$": 3.0, "foulmou": 3.0})
     match = model.automaton.match
