@@ -173,16 +173,18 @@ def _signed(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """``key, node, size, items`` of ``key, node, size, text``."""
+    """``key, node, size, items`` of ``key, node, size, texts``; a row for each row."""
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            items = [shingles(t, width) for t in rows["text"]]
-            # Rows of one id can differ in text; only the text of this set counts.
-            same = [node_of(i) == node for i, node in zip(items, rows["node"])]
-            yield rows[["key", "node", "size"]].assign(items=[i.view(np.int64) for i in items])[same]
+            # Rows of one id can differ in text; only a text of this set counts, and only once.
+            items = [
+                next(i for i in (shingles(t, width) for t in found) if node_of(i) == node)
+                for found, node in zip(rows["texts"], rows["node"])
+            ]
+            yield rows[["key", "node", "size"]].assign(items=[i.view(np.int64) for i in items])
 
-    return texts.select("key", "node", "size", "text").mapInPandas(listed, "key long, node long, size long, items array<long>")
+    return texts.select("key", "node", "size", "texts").mapInPandas(listed, "key long, node long, size long, items array<long>")
 
 
 def _lists(signed: DataFrame) -> DataFrame:
@@ -331,6 +333,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percen
     chosen = work.write("candidates", rows.join(candidates, "node").select("doc_id", "node", "key", "size"))
     work.drop("meetings")
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(in_filter(chosen, "doc_id")("doc_id"))
+    # One row for each id, however often it is repeated: a set met twice would count its differences twice.
+    texts = texts.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
     sets = _sets(texts.join(chosen.hint("shuffle_hash"), "doc_id"), width)
     groups = work.write("groups", sets.withColumn("lost", F.lit(0)).withColumn("family", F.lit(False)))
     edges = links
@@ -355,7 +359,11 @@ def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id; columns are kept."""
+    """One document of each near-duplicate group, that with the smallest id; columns are kept.
+
+    Of rows repeated with the same id and text one is kept.
+    """
     groups = near_duplicate_groups(documents)
     others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(others.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left_anti")
+    kept = documents.join(others.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left_anti")
+    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")

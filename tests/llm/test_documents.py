@@ -56,6 +56,34 @@ def test_near_duplicate_groups_equal_all_pairs(documents, texts, width, percent)
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_rows_do_not_link_large_sets(spark):
+    """Sets just below the threshold stay apart, however often their rows are repeated."""
+    pick = random.Random(3)
+    rows = []
+    for base in range(6):
+        words = [f"b{base}w{i}" for i in range(150)]
+        for copy in range(8):
+            # Two of these share 150 - 2 * 17 to 150 - 17 words: similarities on both sides of 0.8.
+            changed = set(pick.sample(range(45), 17))
+            text = " ".join(f"c{copy}{w}" if i in changed else w for i, w in enumerate(words))
+            rows += [(100 * base + copy, text)] * (1 + copy % 4 * 3)
+    repeated = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {i: set(t.split()) for i, t in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicate_groups(repeated, 1, 80).collect()} == group
+
+
+def test_one_of_the_repeated_rows_is_kept(spark):
+    rows = [(1, "one text")] * 3 + [(2, "another")] + [(None, "without id")] * 2
+    kept = jaccard.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["another", "one text", "without id"]
+
+
 def test_license_phrases_and_near_phrases(documents):
     found = licenses.find_templates(documents, licenses.PHRASES).where("label is not null").collect()
     assert {(r.doc_id, r.start, r.label, r.exact) for r in found} == {
