@@ -132,9 +132,13 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``places``: for each copy of a document, where its words stand."""
-    places = pack(sizes_of(documents)).groupBy("doc_id").agg(
+    """``documents`` with ``places``: for each copy of a document, where its words stand.
+
+    Copies are rows of the same id and text; they become one row.
+    """
+    # Stands for id and text together, also where the id is NULL or shared by several texts.
+    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
+    places = pack(sizes_of(keyed.withColumn("doc_id", F.col("_key")))).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("copy", "start_word", "n_words", "bin_id", "bin_offset"))).alias("places")
-    ).withColumnRenamed("doc_id", "_id")
-    once = documents.dropDuplicates(["doc_id"])
-    return once.join(places, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    ).withColumnRenamed("doc_id", "_key")
+    return keyed.dropDuplicates(["_key"]).join(places, "_key", "left").drop("_key")

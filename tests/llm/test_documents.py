@@ -169,6 +169,14 @@ def test_near_copies_are_packed_apart(spark):
     assert len(places) == 7 and len({p.bin_id for p in places if p.doc_id is not None}) == 6
 
 
+def test_packed_documents_keep_every_text(spark):
+    rows = [(None, "a b"), (None, "c"), (1, "d"), (1, "e f"), (2, "g"), (2, "g"), (3, None)]
+    got = packing.packed_documents(spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string"))
+    assert got.columns == ["doc_id", "text", "source", "places"]
+    found = {(r.doc_id, r.text): [p.n_words for p in r.places or []] for r in got.collect()}
+    assert found == {(None, "a b"): [2], (None, "c"): [1], (1, "d"): [1], (1, "e f"): [2], (2, "g"): [1, 1], (3, None): []}
+
+
 def test_misspelled_and_quoted_terms():
     model = toxicity.ToxicityModel(-2.0, {"rotten$": 6.0, "foulmou": 6.0}, {"rotten$": 3.0, "foulmou": 3.0})
     match = model.automaton.match
