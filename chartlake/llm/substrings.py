@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.common import ascii_words, mixed, read_table, word_hashes
+from chartlake.llm.common import mixed, read_table, word_hashes
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 1 << 20
@@ -127,7 +127,7 @@ def _pieces(documents: DataFrame, width: int) -> DataFrame:
         block, size = [], 0
         for batch in batches:
             for doc_id, number, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words = word_hashes(ascii_words(text, lower=False))
+                words = word_hashes(text.split())
                 if len(words) >= width:
                     block.append((doc_id, number, words))
                     size += len(words)
@@ -139,7 +139,7 @@ def _pieces(documents: DataFrame, width: int) -> DataFrame:
             yield from found.to_batches(1 << 16)
 
     rows = documents.where("doc_id is not null and text is not null")
-    return rows.select(F.col("doc_id").cast("long"), _text_number(), "text").mapInArrow(parsed, PIECE_SCHEMA)
+    return rows.select(F.col("doc_id").cast("long"), _text_number(), F.col("text").cast("binary")).mapInArrow(parsed, PIECE_SCHEMA)
 
 
 def _text_number() -> Column:
@@ -206,22 +206,22 @@ def without_copied_text(documents: DataFrame, width: int = WINDOW_WORDS) -> Data
         for batch in batches:
             rows = []
             for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
-                words = ascii_words(text, lower=False)
+                words = text.split() if text else []
                 factors = longest_factors(runs or [])
                 gone = np.zeros(len(words), bool)
                 for factor in factors:
                     gone[factor["start"] : factor["start"] + factor["n_words"]] = True
                 kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
-                rows.append((len(words), int(gone.sum()), kept.decode("utf-8", "surrogatepass"), factors))
+                rows.append((len(words), int(gone.sum()), kept, factors))
             columns = list(zip(*rows)) or [()] * 4
             factor = pa.struct([("start", pa.int32()), ("n_words", pa.int32()), ("ref_doc", pa.int64()), ("ref_start", pa.int32())])
-            types = [pa.int64(), pa.int64(), pa.string(), pa.list_(factor)]
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(factor)]
             made = [pa.array(c, t) for c, t in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *made], ["doc_id", "n_words", "n_removed", "kept", "factors"])
 
-    return joined.select("doc_id", "text", "runs").mapInArrow(
-        cut, f"doc_id long, n_words long, n_removed long, kept string, factors {FACTORS}"
-    )
+    return joined.select("doc_id", F.col("text").cast("binary"), "runs").mapInArrow(
+        cut, f"doc_id long, n_words long, n_removed long, kept binary, factors {FACTORS}"
+    ).withColumn("kept", F.col("kept").cast("string"))
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
