@@ -38,6 +38,7 @@ from math import comb, exp
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -157,19 +158,30 @@ def _signed(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """
     signatures = Signatures(percent)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow columns keep every 64-bit number as it is, also beside NULL.
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed: set[int | None] = set()
         for rows in batches:
-            out = []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
+            nodes, sizes, keys, slacks = [], [], [], []
+            for text in rows["text"].to_pylist():
                 items = shingles(text, width)
                 node = node_of(items)
-                out.append((doc_id, node, len(items), *signatures.keys(items[:0] if node in listed else items)))
+                own_keys, own_slacks = signatures.keys(items[:0] if node in listed else items)
                 listed.add(node)
-            yield pd.DataFrame(out, columns=["doc_id", "node", "n_shingles", "keys", "slacks"]).astype({"node": "Int64", "doc_id": "Int64"})
+                nodes.append(node)
+                sizes.append(len(items))
+                keys.append(own_keys)
+                slacks.append(own_slacks)
+            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), _lists_of(keys, pa.int64()), _lists_of(slacks, pa.int32())]
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns], ["doc_id", "node", "n_shingles", "keys", "slacks"])
 
     schema = "doc_id long, node long, n_shingles long, keys array<long>, slacks array<int>"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(sign, schema)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
+
+
+def _lists_of(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*arrays, np.empty(0, np.int64)]).astype(np.int64), kind))
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:

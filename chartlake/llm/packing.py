@@ -23,6 +23,7 @@ from bisect import bisect_left, insort
 from math import ceil
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,9 @@ def pack(sizes: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
     groups = ceil((total or 1) / GROUP_DOCUMENTS)
     per_bin = max(1.0, (total or 1) * capacity / (words or 1))
 
-    def packed(group: pd.DataFrame) -> pd.DataFrame:
+    # Arrow columns keep every 64-bit id as it is, also beside NULL.
+    def packed(rows: pa.Table) -> pa.Table:
+        group = rows.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
         group = group.sort_values(["size", "doc_id", "copy"], ascending=[False, True, True])
         name = group["part"].iloc[0]
         source, names = pd.factorize(group["source"], use_na_sentinel=False)
@@ -91,7 +94,8 @@ def pack(sizes: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
         repeated = group["cluster"].where(group["cluster"].duplicated(keep=False))
         cluster, _ = pd.factorize(repeated)
         out, items, where, full = [], [], [], 0
-        for doc_id, copy, size, s, c in zip(group["doc_id"], group["copy"], group["size"], source, cluster):
+        ids = group["doc_id"].astype(object).where(group["doc_id"].notna(), None)
+        for doc_id, copy, size, s, c in zip(ids, group["copy"], group["size"], source, cluster):
             whole = size // capacity
             for i in range(whole):
                 out.append((doc_id, copy, f"{name}-f{full}", i * capacity, capacity, 0))
@@ -103,10 +107,12 @@ def pack(sizes: DataFrame, capacity: int = SEQUENCE_WORDS) -> DataFrame:
         for i, (number, offset) in zip(order, best_fit([items[i] for i in order], capacity)):
             doc_id, copy, start, size = where[i]
             out.append((doc_id, copy, f"{name}-{number}", start, size, offset))
-        return pd.DataFrame(out, columns=["doc_id", "copy", "bin_id", "start_word", "n_words", "bin_offset"])
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        names = ["doc_id", "copy", "bin_id", "start_word", "n_words", "bin_offset"]
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)], names)
 
     part = F.pmod(F.xxhash64("doc_id", "copy"), F.lit(groups))
-    return rows.withColumn("part", part).groupBy("part").applyInPandas(packed, PLACE_SCHEMA)
+    return rows.withColumn("part", part).groupBy("part").applyInArrow(packed, PLACE_SCHEMA)
 
 
 def sizes_of(documents: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,13 +119,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
         revisits.hint("shuffle_hash"), (F.col("page_id") == F.col("_id")) & (F.col("digest") == F.col("_digest")), "left"
     ).select("page_id", "url", F.col("html").cast("binary").alias("payload"), "digest", "original")
 
-    def recorded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow columns keep every 64-bit id as it is, also beside NULL.
+    def recorded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nullable = batch.astype({"page_id": "Int64", "original": "Int64"}).astype(object)
-            columns = [nullable[c].where(nullable[c].notna(), None) for c in batch.columns]
-            yield pd.DataFrame({"record": [r for row in zip(*columns) for r in page_records(*row)]})
+            rows = zip(*(column.to_pylist() for column in batch.columns))
+            records = [r for row in rows for r in page_records(*row)]
+            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    records = planned.mapInPandas(recorded, "record binary")
+    records = planned.mapInArrow(recorded, "record binary")
     records.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
@@ -150,16 +152,18 @@ def _parsed(data: bytes) -> tuple | None:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives in ``path`` as stored, segments apart."""
-    names = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
-    whole = {n: "Int64" for n in ("page_id", "refers_to", "stated_bytes", "segment", "total")}
+    kinds = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [pa.field(name, kinds[kind]) for name, kind in (f.split() for f in RECORD_SCHEMA.split(", "))]
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [r for data in batch["data"] if data and (r := _parsed(data))]
-            yield pd.DataFrame(found, columns=names).astype(whole)
+            found = [r for data in batch["data"].to_pylist() if data and (r := _parsed(data))]
+            columns = [pa.array(column, field.type) for column, field in zip(zip(*found), fields)]
+            if found:
+                yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(fields))
 
     pieces = spark.read.option("lineSep", FIRST_LINE.decode()).text(path).select(F.col("value").cast("binary").alias("data"))
-    return pieces.mapInPandas(parse, RECORD_SCHEMA)
+    return pieces.mapInArrow(parse, RECORD_SCHEMA)
 
 
 def _payload(segments: list[dict], total: int | None) -> bytes | None:
