@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from uuid import uuid4
 
@@ -14,6 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 from chartlake.workspace import new_work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SAMPLE_SPAN = 1 << 30
 FILTER_BITS = 1 << 23
 
@@ -22,6 +24,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when the query ends, not when it next collects garbage.
+
+    For queries that write their result: later steps read that, so disk holds
+    the shuffles of one step at a time.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` written to the shared working folder and read back.
 
@@ -29,7 +46,8 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     them, also after an executor is lost.
     """
     path = new_work_dir(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with shuffles_dropped(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,7 +67,8 @@ class WorkTables:
         if name in self.paths:
             raise ValueError(f"Work table {name} is still in use")
         path = f"{self.folder}/{name}-{uuid4().hex}"
-        rows.write.parquet(path)
+        with shuffles_dropped(self.spark):
+            rows.write.parquet(path)
         self.paths[name] = path
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.common import mixed, read_table, word_hashes
+from chartlake.llm.common import mixed, read_table, word_hashes, written
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 1 << 20
@@ -196,9 +196,10 @@ def without_copied_text(documents: DataFrame, width: int = WINDOW_WORDS) -> Data
     ``kept`` has the remaining words, joined by single spaces; ``factors`` says
     what was removed and where it was copied from.
     """
-    runs = copied_runs(documents, width).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_number").alias("of_text")).agg(
+    found = copied_runs(documents, width).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_number").alias("of_text")).agg(
         F.collect_list(F.struct("start", "n_words", "ref_doc", "ref_start")).alias("runs")
     )
+    runs = written(found, "copied-runs")
     texts = documents.select(F.col("doc_id").cast("long"), "text", _text_number())
     joined = texts.join(runs, (F.col("doc_id") == F.col("of_doc")) & (F.col("text_number") == F.col("of_text")), "left")
 
