@@ -33,6 +33,7 @@ from chartlake.sources.inbox import (
     parsed_rows,
     record_count,
 )
+from chartlake.sources.rawzone import read_raw_zone, write_raw_files
 from chartlake.tables import (
     CHART_DROPS,
     DEEZER_DAILY,
@@ -166,7 +167,8 @@ def stamp_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 def files_to_load(files: DataFrame, wanted: Column, already_loaded: DataFrame) -> DataFrame:
     """First copies of the dated files selected by ``wanted`` whose names are not loaded yet."""
     dated = files.where(wanted & F.col("file_date").isNotNull())
-    return earliest_copies(dated).join(already_loaded, "file_name", "left_anti")
+    # Loaded names go first, so that their contents are not moved.
+    return earliest_copies(dated.join(already_loaded, "file_name", "left_anti"))
 
 
 def spotify_rows(files: DataFrame) -> DataFrame:
@@ -206,6 +208,8 @@ PLATFORM_LOADS = {
 }
 
 
+# History table of each platform.
+PLATFORM_TABLES = {"spotify": SPOTIFY_DAILY, "deezer": DEEZER_DAILY, "youtube": YOUTUBE_WEEKLY}
 FILE_LOG_SCHEMA = "file_name STRING"
 
 
@@ -217,6 +221,7 @@ def load_platform(
     target: str,
     extra: Column | None = None,
     file_log: str | None = None,
+    report: str | None = None,
 ) -> DataFrame:
     """Append the platform's new inbox files to the table at ``target``.
 
@@ -224,7 +229,9 @@ def load_platform(
     names are skipped. ``extra`` narrows the files further (a run date).
     With ``file_log``, the loaded names are kept in that small table instead:
     the first run fills it from ``history``, later runs read only the log,
-    not the whole chart table. Returns the rows appended, read back from ``target``.
+    not the whole chart table. With ``report``, names that the load leaves out are
+    written to that table (:func:`skipped_files`). Returns the rows appended, read
+    back from ``target``.
     """
     ensure_checkpoint_dir(spark)
     layouts, shape, partitions, schema = PLATFORM_LOADS[platform]
@@ -236,6 +243,9 @@ def load_platform(
         append_partitioned(loaded_names(history), file_log, ())
         logged = read_if_written(spark, FILE_LOG_SCHEMA, file_log)
     already = logged if logged is not None else loaded_names(history)
+    if report is not None:
+        skipped = skipped_files(files, {platform: already.select(F.col("file_name").alias("src_file"))})
+        replace_partitions(skipped.where((F.col("platform") == platform) | F.col("platform").isNull()), report, ("platform",))
     fresh = files_to_load(files, wanted, already).persist()
     # The names to load, written out before anything is written: writing to a
     # path refreshes every cached plan that reads it, and ``history`` is often
@@ -269,20 +279,22 @@ def skipped_files(files: DataFrame, histories: dict[str, DataFrame]) -> DataFram
     )
 
 
+SKIPPED_SCHEMA = "file_name STRING, platform STRING, reason STRING, copies BIGINT"
+
+
 def load_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report table of what the three batch loads leave out of the inbox, and why."""
-    tables = {"spotify": SPOTIFY_DAILY, "deezer": DEEZER_DAILY, "youtube": YOUTUBE_WEEKLY}
-    histories = {platform: read_table(spark, tables_dir, table) for platform, table in tables.items()}
-    skipped = skipped_files(inbox_files(spark, tables_dir), histories)
-    path = new_work_dir(spark, "load-skips")
-    skipped.write.parquet(path)
-    return spark.read.schema(skipped.schema).parquet(path)
+    """What the three batch loads leave out of the inbox, and why, from the report that they write."""
+    report = new_work_dir(spark, "load-report")
+    for platform, table in PLATFORM_TABLES.items():
+        _load_job(spark, tables_dir, platform, table, report)
+    return read_stored(spark, report, SKIPPED_SCHEMA)
 
 
-def _load_job(spark: SparkSession, tables_dir: str, platform: str, table: str) -> DataFrame:
+def _load_job(spark: SparkSession, tables_dir: str, platform: str, table: str, report: str | None = None) -> DataFrame:
     files = inbox_files(spark, tables_dir)
     history = read_table(spark, tables_dir, table)
-    return load_platform(spark, files, platform, history, new_work_dir(spark, f"{platform}-table"))
+    report = report or new_work_dir(spark, "load-report")
+    return load_platform(spark, files, platform, history, new_work_dir(spark, f"{platform}-table"), report=report)
 
 
 def load_spotify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,9 +430,8 @@ def archive_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw_zone = new_work_dir(spark, "raw-zone")
     fresh = files_to_archive(inbox_files(spark, tables_dir), routed_history_names(spark, tables_dir))
-    append_partitioned(fresh, raw_zone, ("feed",))
-    schema = "feed STRING, file_name STRING, length BIGINT, content BINARY"
-    return read_stored(spark, raw_zone, schema)
+    write_raw_files(spark, fresh, raw_zone)
+    return read_raw_zone(spark, raw_zone)
 
 
 def remaining_inbox(files: DataFrame, history_names: DataFrame) -> DataFrame:

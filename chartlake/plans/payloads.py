@@ -16,18 +16,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions import comma_credits
+from chartlake.functions import comma_credits, last_thursday_before
+from chartlake.operators.writes import append_partitioned
 from chartlake.plans.inbox import conformed, load_platform
-from chartlake.sources.inbox import describe_files, loaded_names
+from chartlake.sources.inbox import describe_files, loaded_names, record_count
 from chartlake.sources.payloads import (
     DEEZER_PAYLOAD,
-    JSON_OPTIONS,
     SPOTIFY_PAYLOAD,
     deezer_tracks,
     distinct_payloads,
     flatten_deezer,
     flatten_spotify,
     flatten_youtube,
+    parsed_body,
     spotify_items,
     youtube_track_views,
 )
@@ -35,9 +36,9 @@ from chartlake.sources.rawzone import (
     as_listing,
     latest_per_chart,
     python_bool_text,
-    read_raw_zone,
+    read_chart_csv,
     render_csv_files,
-    write_raw_files,
+    write_chart_csv,
 )
 from chartlake.tables import (
     ALBUM_LABELS,
@@ -47,7 +48,7 @@ from chartlake.tables import (
     YOUTUBE_WEEKLY,
     read_table,
 )
-from chartlake.workspace import ensure_checkpoint_dir, new_work_dir
+from chartlake.workspace import new_work_dir
 
 # Raw CSV layout of each API feed: file-name prefix and header fields.
 SPOTIFY_API_FILE = ("spotify-top50-", ("rank", "uri", "artist_names", "track_name", "source"))
@@ -143,8 +144,8 @@ def flatten_youtube_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def broken_payloads(payloads: DataFrame) -> DataFrame:
     """Responses that yield no chart row, with the reason: not parseable to a list, or an empty list."""
     lists = {
-        "spotify": F.from_json("body", SPOTIFY_PAYLOAD, JSON_OPTIONS)["items"],
-        "deezer": F.from_json("body", DEEZER_PAYLOAD, JSON_OPTIONS)["tracks"],
+        "spotify": parsed_body(F.col("body"), SPOTIFY_PAYLOAD)["items"],
+        "deezer": parsed_body(F.col("body"), DEEZER_PAYLOAD)["tracks"],
         "youtube": youtube_track_views(F.col("body")),
     }
     parts = []
@@ -212,14 +213,11 @@ def api_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save each flattened API chart as a dated CSV file in its feed's raw zone.
 
-    Returns one row per file written: ``feed, file_name, row_count``.
+    Returns one row per file, read back from it: ``feed, file_name, row_count``.
     """
-    raw_zone = new_work_dir(spark, "raw-zone")
-    ensure_checkpoint_dir(spark)
-    files = api_files(spark, tables_dir).checkpoint()
-    write_raw_files(spark, files, raw_zone)
-    counts = files.select("file_name", "row_count")
-    return read_raw_zone(spark, raw_zone).join(counts, "file_name").select("feed", "file_name", "row_count")
+    csv_zone = new_work_dir(spark, "raw-csv")
+    write_chart_csv(spark, api_files(spark, tables_dir), csv_zone)
+    return read_chart_csv(spark, csv_zone).select("feed", "file_name", record_count(F.col("content")).alias("row_count"))
 
 
 # ------------------------------------------------------------------ ingest
@@ -227,33 +225,59 @@ def write_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 FEED_PLATFORM_TABLES = {"spotify": SPOTIFY_DAILY, "deezer": DEEZER_DAILY, "youtube": YOUTUBE_WEEKLY}
 
 
-def ingest_api_files(
-    spark: SparkSession, feed: str, files: DataFrame, history: DataFrame, raw_zone: str, table_path: str
+def chart_file_names() -> Column:
+    """The name of the CSV file that a response's chart gets, from its feed, market and fetch time."""
+    day = F.to_date("fetched_at")
+    dated = lambda file, end: F.concat(F.lit(file[0]), "market", F.lit("-"), _date_text(end), F.lit(".csv"))
+    return (
+        F.when(F.col("feed") == "spotify", dated(SPOTIFY_API_FILE, day)).when(F.col("feed") == "deezer", dated(DEEZER_API_FILE, day))
+        .when(F.col("feed") == "youtube", dated(YOUTUBE_API_FILE, last_thursday_before(day)))
+    )
+
+
+def responses_to_load(payloads: DataFrame, feed: str, loaded: DataFrame) -> DataFrame:
+    """Responses of ``feed`` whose chart is not among ``loaded`` (``file_name``); no body is parsed for this."""
+    named = payloads.where(F.col("feed") == feed).withColumn("file_name", chart_file_names())
+    return named.join(loaded, "file_name", "left_anti").drop("file_name")
+
+
+def files_of_feed(feed: str, payloads: DataFrame, album_labels: DataFrame) -> DataFrame:
+    """One CSV file per chart of ``feed``, from its latest response."""
+    if feed == "spotify":
+        return spotify_api_files(payloads, album_labels)
+    return deezer_api_files(payloads) if feed == "deezer" else youtube_api_files(payloads)
+
+
+def ingest_responses(
+    spark: SparkSession, feed: str, payloads: DataFrame, album_labels: DataFrame, history: DataFrame, csv_zone: str, table_path: str
 ) -> DataFrame:
-    """Archive the new rendered files of ``feed`` and load them into its table.
+    """Write the new charts of ``feed`` as CSV files and load these into its table.
 
-    ``history`` is the feed's chart table so far; its file names load nothing
-    and are not archived again. Returns the rows appended.
+    ``history`` is the feed's chart table so far; charts in it are neither written
+    nor loaded again. A CSV file whose rows are not in the table was left by a
+    load that did not finish, and is written anew. Returns the rows appended.
     """
-    fresh = files.where(F.col("feed") == feed).join(loaded_names(history), "file_name", "left_anti").persist()
-    write_raw_files(spark, fresh, raw_zone)
-    listing = describe_files(as_listing(fresh, F.col("fetched_at")))
-    loaded = load_platform(spark, listing, feed, history, table_path)
+    fresh = files_of_feed(feed, responses_to_load(payloads, feed, loaded_names(history)), album_labels).persist()
+    write_chart_csv(spark, fresh, csv_zone, replace=True)
+    stored = fresh.select("feed", "file_name", "fetched_at").join(read_chart_csv(spark, csv_zone), ["feed", "file_name"])
+    loaded = load_platform(spark, describe_files(as_listing(stored, F.col("fetched_at"))), feed, history, table_path)
     fresh.unpersist()
     return loaded
 
 
+def report_broken(spark: SparkSession, payloads: DataFrame, path: str) -> None:
+    """Add the responses that yield no chart to the report table at ``path``."""
+    append_partitioned(broken_payloads(payloads), path, ("feed",))
+
+
 def _ingest_job(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    payloads = _payloads(spark, tables_dir)
-    if feed == "spotify":
-        files = spotify_api_files(payloads, read_table(spark, tables_dir, ALBUM_LABELS))
-    elif feed == "deezer":
-        files = deezer_api_files(payloads)
-    else:
-        files = youtube_api_files(payloads)
+    payloads = _payloads(spark, tables_dir).where(F.col("feed") == feed)
+    report_broken(spark, payloads, new_work_dir(spark, "broken-responses"))
     history = read_table(spark, tables_dir, FEED_PLATFORM_TABLES[feed])
-    raw_zone = new_work_dir(spark, "raw-zone")
-    return ingest_api_files(spark, feed, files, history, raw_zone, new_work_dir(spark, f"{feed}-table"))
+    return ingest_responses(
+        spark, feed, payloads, read_table(spark, tables_dir, ALBUM_LABELS), history,
+        new_work_dir(spark, "raw-csv"), new_work_dir(spark, f"{feed}-table"),
+    )
 
 
 def ingest_spotify_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +301,7 @@ def daily_api_ingest(
     album_labels: DataFrame,
     run_date: dt.date,
     histories: dict[str, DataFrame],
-    raw_zone: str,
+    csv_zone: str,
     targets: dict[str, str],
 ) -> DataFrame:
     """The scheduled run for ``run_date``: ingest the responses fetched that day, nothing else.
@@ -286,14 +310,9 @@ def daily_api_ingest(
     the shared columns of :func:`chartlake.plans.inbox.conformed`.
     """
     todays = payloads.where(F.to_date("fetched_at") == F.lit(run_date))
-    files = {
-        "spotify": spotify_api_files(todays, album_labels),
-        "deezer": deezer_api_files(todays),
-        "youtube": youtube_api_files(todays),
-    }
     parts = [
-        conformed(feed, ingest_api_files(spark, feed, files[feed], histories[feed], raw_zone, targets[feed]))
-        for feed in ("spotify", "deezer", "youtube")
+        conformed(feed, ingest_responses(spark, feed, todays, album_labels, histories[feed], csv_zone, targets[feed]))
+        for feed in FEED_PLATFORM_TABLES
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -306,6 +325,6 @@ def daily_api_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = {feed: new_work_dir(spark, f"{feed}-table") for feed in histories}
     return daily_api_ingest(
         spark, payloads, read_table(spark, tables_dir, ALBUM_LABELS), run_date, histories,
-        new_work_dir(spark, "raw-zone"), targets,
+        new_work_dir(spark, "raw-csv"), targets,
     )
 

@@ -20,6 +20,8 @@ Parsing follows RFC 4180 with the layout matched by position:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +68,27 @@ def listing_from_binary_files(files: DataFrame) -> DataFrame:
     return files.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """List and read every file of an inbox folder."""
-    return listing_from_binary_files(spark.read.format("binaryFile").load(inbox_dir))
+def due_files_pattern(run_date: dt.date) -> str:
+    """File names of the charts due on ``run_date``, as a path pattern.
+
+    Daily charts are due on their day, YouTube's week on the days after the
+    Thursday that ends it.
+    """
+    thursday = run_date - dt.timedelta(days=(run_date.weekday() - 3) % 7 or 7)
+
+    def dated(prefix: str, day: dt.date) -> list[str]:
+        months, days = {f"{day.month}", f"{day.month:02}"}, {f"{day.day}", f"{day.day:02}"}
+        return sorted(f"{prefix}*-{day.year}-{m}-{d}{rest}" for m in months for d in days for rest in ("", ".*"))
+
+    return "{" + ",".join(dated("spotify", run_date) + dated("deezer", run_date) + dated("youtube", thursday)) + "}"
+
+
+def read_inbox(spark: SparkSession, inbox_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """List and read every file of an inbox folder; with ``run_date`` only those due then are opened."""
+    reader = spark.read.format("binaryFile")
+    if run_date is not None:
+        reader = reader.option("pathGlobFilter", due_files_pattern(run_date))
+    return listing_from_binary_files(reader.load(inbox_dir))
 
 
 def describe_files(listing: DataFrame) -> DataFrame:

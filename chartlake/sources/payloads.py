@@ -45,6 +45,15 @@ YOUTUBE_PAYLOAD = (
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
+def parsed_body(body: Column, schema: str) -> Column:
+    """The fields of ``schema`` in a JSON text; NULL when it is broken or other text follows it.
+
+    Spark stops reading after the first JSON value. Inside an array it has to read on.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"ARRAY<STRUCT<{schema}>>", JSON_OPTIONS)
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def distinct_payloads(payloads: DataFrame, feed: str) -> DataFrame:
     """One row per ``payload_id`` of ``feed`` (repeated saves are identical copies)."""
     return payloads.where(F.col("feed") == F.lit(feed)).dropDuplicates(["payload_id"])
@@ -60,7 +69,7 @@ def youtube_track_views(body: Column) -> Column:
 
     ``get`` returns NULL for an empty list instead of failing.
     """
-    parsed = F.from_json(body, YOUTUBE_PAYLOAD, JSON_OPTIONS)
+    parsed = parsed_body(body, YOUTUBE_PAYLOAD)
     section = F.get(parsed["contents"]["sectionListRenderer"]["contents"], 0)
     track_type = F.get(section["musicAnalyticsSectionRenderer"]["content"]["trackTypes"], 0)
     return track_type["trackViews"]
@@ -72,7 +81,7 @@ def spotify_items(payloads: DataFrame) -> DataFrame:
     ``rank`` is the 1-based position in ``items``, NULL items counted.
     """
     parsed = distinct_payloads(payloads, "spotify").select(
-        "payload_id", "market", "fetched_at", F.from_json("body", SPOTIFY_PAYLOAD, JSON_OPTIONS)["items"].alias("items")
+        "payload_id", "market", "fetched_at", parsed_body(F.col("body"), SPOTIFY_PAYLOAD)["items"].alias("items")
     )
     exploded = parsed.select("payload_id", "market", "fetched_at", F.posexplode("items").alias("pos", "item"))
     return exploded.select(
@@ -83,7 +92,7 @@ def spotify_items(payloads: DataFrame) -> DataFrame:
 def deezer_tracks(payloads: DataFrame) -> DataFrame:
     """Every element of every Deezer playlist response: ``payload_id, market, fetched_at, rank, track``."""
     parsed = distinct_payloads(payloads, "deezer").select(
-        "payload_id", "market", "fetched_at", F.from_json("body", DEEZER_PAYLOAD, JSON_OPTIONS)["tracks"].alias("tracks")
+        "payload_id", "market", "fetched_at", parsed_body(F.col("body"), DEEZER_PAYLOAD)["tracks"].alias("tracks")
     )
     exploded = parsed.select("payload_id", "market", "fetched_at", F.posexplode("tracks").alias("pos", "track"))
     return exploded.select("payload_id", "market", "fetched_at", (F.col("pos") + 1).cast("int").alias("rank"), "track")

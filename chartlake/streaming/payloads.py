@@ -9,8 +9,8 @@ order. :class:`PayloadIngest` handles each micro-batch in ``foreachBatch``:
   chart's rows only if it is newer than the one loaded before (a chart log),
   which makes the streamed result equal to a batch ingest of all responses;
 * a chart already in the history tables is never touched;
-* new charts are rendered as raw CSV files into the raw zone and their rows
-  replace the table partitions of their ``(period, src_file)``, so a replay
+* each chart is written as a raw CSV file, anew for a newer response, and its
+  rows replace the table partitions of their ``(period, src_file)``, so a replay
   writes the same rows again;
 * responses that yield no chart are appended to a report table, not fatal.
 """
@@ -27,7 +27,7 @@ from chartlake.operators.writes import append_partitioned, replace_partitions
 from chartlake.plans.inbox import PLATFORM_LOADS, conformed
 from chartlake.plans.payloads import broken_payloads, deezer_api_files, spotify_api_files, youtube_api_files
 from chartlake.sources.inbox import describe_files
-from chartlake.sources.rawzone import RAW_ZONE_SCHEMA, as_listing
+from chartlake.sources.rawzone import as_listing, write_chart_csv
 from chartlake.streaming.state import history_file_names, read_if_written
 
 PAYLOAD_SCHEMA = "payload_id BIGINT, feed STRING, market STRING, fetched_at TIMESTAMP_NTZ, body STRING"
@@ -48,7 +48,7 @@ class PayloadIngest:
         spark: SparkSession,
         album_labels: DataFrame,
         tables: Mapping[str, str],
-        raw_zone: str,
+        csv_zone: str,
         payload_log: str,
         chart_log: str,
         history: Mapping[str, DataFrame] | None = None,
@@ -57,7 +57,7 @@ class PayloadIngest:
         self.spark = spark
         self.album_labels = album_labels
         self.tables = dict(tables)
-        self.raw_zone = raw_zone
+        self.csv_zone = csv_zone
         self.payload_log = payload_log
         self.chart_log = chart_log
         self.history = dict(history or {})
@@ -96,11 +96,8 @@ class PayloadIngest:
         newer = newer.join(self._history_names(), ["feed", "file_name"], "left_anti")
         chosen = files.join(newer.select("feed", "file_name"), ["feed", "file_name"], "left_semi").persist()
 
-        archived = read_if_written(self.spark, RAW_ZONE_SCHEMA, self.raw_zone)
-        to_archive = chosen.select("feed", "file_name", "length", "content")
-        if archived is not None:
-            to_archive = to_archive.join(archived.select("feed", "file_name"), ["feed", "file_name"], "left_anti")
-        append_partitioned(to_archive, self.raw_zone, ("feed",))
+        # A newer response replaces both the chart's rows and its CSV file.
+        write_chart_csv(self.spark, chosen, self.csv_zone, replace=True)
 
         listing = describe_files(as_listing(chosen, F.col("fetched_at")))
         for feed, table in self.tables.items():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartlake.plans import inbox
 from chartlake.tables import read_stored
-from chartlake.sources.inbox import describe_files, parsed_rows
+from chartlake.sources.inbox import describe_files, parsed_rows, read_inbox
 
 
 @pytest.fixture(scope="module")
@@ -290,3 +290,27 @@ def test_inbox_keeps_what_was_not_archived(spark):
         ("spotify-top50-es-2024-01-05.csv", 1, "name_taken"), ("spotify-top50-es-2024-01-05.csv", 1, "name_taken"),
         ("youtube-top100-es-2024-01-04.csv", 1, "name_taken"),
     ]
+
+
+def test_only_due_files_are_opened(spark, tmp_path):
+    """Files due on Friday 5 January 2024: that day's, and YouTube's of the day before."""
+    due = ["spotify-regional-es-daily-2024-01-05.csv", "deezer-top100-es-2024-1-5.csv", "youtube-top100-es-2024-01-04.csv"]
+    others = ["spotify-top50-es-2024-01-04.csv", "youtube-top100-es-2024-01-05.csv", "deezer-top100-es-2024-01-15.csv", "notes.txt"]
+    for name in due + others:
+        (tmp_path / name).write_text("rank\n1\n")
+    listed = read_inbox(spark, str(tmp_path), dt.date(2024, 1, 5))
+    assert sorted(f.rsplit("/", 1)[1] for f in listed.inputFiles()) == sorted(due)
+    assert listed.count() == len(due)
+
+
+def test_load_writes_its_report(spark, sf_small, tmp_path):
+    """Made-up listing: one new file, a later copy of it, an undated and an unknown one."""
+    names = ["spotify-top50-es-2031-01-05.csv"] * 2 + ["spotify-top50-es.csv", "notes.txt", "deezer-top100-es.csv"]
+    rows = [(f"file:/in/{n}", dt.datetime(2031, 1, 5 + i), 3, b"h\n1\n") for i, n in enumerate(names)]
+    files = describe_files(spark.createDataFrame(rows, "path string, modified_at timestamp_ntz, length bigint, content binary"))
+    history, report = spark.createDataFrame([], "src_file string"), str(tmp_path / "report")
+    for _ in range(2):
+        inbox.load_platform(spark, files, "spotify", history, str(tmp_path / "spotify"), report=report)
+    assert {tuple(r) for r in read_stored(spark, report, inbox.SKIPPED_SCHEMA).collect()} == {
+        (names[0], "spotify", "later_copy", 1), (names[2], "spotify", "no_date", 1), (names[3], None, "unknown_layout", 1),
+    }

@@ -203,3 +203,23 @@ def test_deezer_ingest_takes_latest_payload_per_new_chart(spark, sf_medium, save
             expected[(i, t.get("title"), credits, (t.get("album") or {}).get("label"), day, market, name)] += 1
     got = Counter(tuple(r) for r in P.ingest_deezer_payloads(spark, sf_medium).collect())
     assert got == expected
+
+
+def test_text_after_the_json_makes_a_response_broken(spark):
+    # Made-up responses: whole, with blanks around, followed by text or by more JSON, cut off, an array, NULL.
+    whole = '{"tracks": [{"title": "T", "duration": 7}]}'
+    bodies = [whole, f" \n{whole}\n", f"{whole} x", f"{whole}{whole}", f"{whole},{whole}", whole[:-2], f"[{whole}]", "", None]
+    rows = [(i, "deezer", "es", dt.datetime(2024, 1, 5), b) for i, b in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "payload_id long, feed string, market string, fetched_at timestamp_ntz, body string")
+    assert {r.payload_id for r in P.flatten_deezer(table).collect()} == {0, 1}
+    assert {r.payload_id for r in P.broken_payloads(table).collect()} == set(range(2, 9))
+
+
+def test_ranks_follow_list_order(spark, sf_medium, saved):
+    expected = Counter()
+    for p in saved:
+        items = [i.get("track") for i in _get(_load(p.body), "items") or []] if p.feed == "spotify" else _get(_load(p.body), "tracks") or []
+        if p.feed != "youtube":
+            title = "name" if p.feed == "spotify" else "title"
+            expected.update((p.payload_id, p.feed, n, (t or {}).get(title)) for n, t in enumerate(items, 1))
+    assert Counter(map(tuple, P.rank_from_position(spark, sf_medium).collect())) == expected

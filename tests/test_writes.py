@@ -9,7 +9,7 @@ import pytest
 
 from chartlake.operators.writes import append_partitioned, replace_partitions
 from chartlake.plans.inbox import DAILY_PARTITIONS, inbox_files, redelivered_spotify_rows, upsert_files
-from chartlake.sources.rawzone import read_raw_zone, write_raw_files
+from chartlake.sources.rawzone import read_chart_csv, read_raw_zone, write_chart_csv, write_raw_files
 from chartlake.tables import SPOTIFY_COLUMNS, SPOTIFY_SCHEMA, read_stored
 
 DAY = dt.date(2024, 1, 5)
@@ -64,3 +64,19 @@ def test_raw_zone_never_overwrites(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_raw_files(spark, files, raw)
     assert [bytes(r.content) for r in read_raw_zone(spark, raw).collect()] == [b"x,y"]
+
+
+def test_chart_csv_is_one_file_written_once(spark, tmp_path):
+    # Made-up charts: quoted line breaks and quotes, accents, and a header only.
+    texts = {"a-2024-01-05.csv": 'rank,title\n1,"Say ""Hi""\nnow"\n2,é\n', "b-2024-01-05.csv": "rank,title\n"}
+    rows = [("spotify", name, text.encode()) for name, text in texts.items()]
+    files = spark.createDataFrame(rows, "feed string, file_name string, content binary")
+    zone = str(tmp_path / "csv")
+    write_chart_csv(spark, files, zone)
+    for name, text in texts.items():
+        (part,) = (tmp_path / "csv" / "feed=spotify" / f"file_name={name}").glob("part-*")
+        assert part.read_text() == text
+    with pytest.raises(FileExistsError):
+        write_chart_csv(spark, files.limit(1), zone)
+    write_chart_csv(spark, files.limit(1), zone, replace=True)
+    assert {r.file_name: bytes(r.content).decode() for r in read_chart_csv(spark, zone).collect()} == texts
