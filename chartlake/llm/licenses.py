@@ -239,7 +239,8 @@ def license_labels(documents: DataFrame) -> DataFrame:
     names = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")
     return matches.groupBy("doc_id", "text_hash").agg(
         F.first("n_words").alias("n_words"),
-        F.count_if(base).alias("n_base"),
+        # Places, not matches: a row that the table repeats has the same ones.
+        F.size(F.collect_set(F.when(base, F.struct("start", "phrase")))).cast("long").alias("n_base"),
         F.min(F.when(base, F.col("start"))).alias("first_word"),
         F.max(F.when(base, F.col("start"))).alias("last_word"),
         names(F.when(base, F.col("label"))).alias("base_labels"),

@@ -92,6 +92,12 @@ def test_license_phrases_and_near_phrases(documents):
     }
 
 
+def test_license_places_of_repeated_rows_count_once(spark):
+    text = "Under the MIT license or cc by nc, under the mit license"
+    rows = spark.createDataFrame([(1, text)] * 3 + [(2, "none")], "doc_id long, text string")
+    assert {(r.doc_id, r.n_base) for r in licenses.license_labels(rows).collect()} == {(1, 3), (2, 0)}
+
+
 def test_license_notices_and_texts(spark):
     mit = next(text for text, label in licenses.TEXTS.items() if label == "mit")
     wanted = {
