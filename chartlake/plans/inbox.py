@@ -387,6 +387,23 @@ def ingest_file_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.select("file_name", "copies", F.when(loads, F.col("first_arrival")).alias("loaded_at"))
 
 
+def first_copy_records(files: DataFrame) -> DataFrame:
+    """``file_name, records``: data records of each name's first copy (ties: smallest content).
+
+    Files are counted where they are read. Contents are moved only for names of
+    which different copies arrived at the same first moment.
+    """
+    counted = files.select("file_name", "modified_at", F.sha2("content", 256).alias("digest"), record_count(F.col("content")).alias("records"))
+    arrivals = counted.groupBy("file_name", "modified_at").agg(
+        F.min("records").alias("records"), (F.min("digest") != F.max("digest")).alias("tied")
+    )
+    first = arrivals.groupBy("file_name").agg(F.min(F.struct("modified_at", "records", "tied")).alias("first")).select("file_name", "first.*")
+    tied = files.select("file_name", "modified_at", "content").join(first.where("tied").select("file_name"), "file_name", "left_semi")
+    return first.where("not tied").select("file_name", "records").unionByName(
+        earliest_copies(tied).select("file_name", record_count(F.col("content")).alias("records"))
+    )
+
+
 def ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every inbox name as processed, skipped, failed (no date) or unrouted, with rows loaded."""
     files = inbox_files(spark, tables_dir)
@@ -397,9 +414,7 @@ def ingest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(F.col("file_date").isNull(), "failed")
         .otherwise("processed")
     )
-    counts = earliest_copies(files.select("file_name", "modified_at", "content")).select(
-        "file_name", record_count(F.col("content")).alias("records")
-    )
+    counts = first_copy_records(files)
     with_status = summary.withColumn("status", status).join(counts, "file_name")
     return with_status.select(
         "file_name", "status", F.when(F.col("status") == "processed", F.col("records")).alias("rows_loaded")
@@ -498,7 +513,9 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = inbox_files(spark, tables_dir).where(F.col("layout").isNotNull())
     records = data_records(files, "file_name", "modified_at", "layout")
     raw_schema = ", ".join(f"f{i} STRING" for i in range(1, _WIDEST + 1))
-    raw = records.withColumn("f", F.from_csv(F.col("record"), raw_schema, CSV_OPTIONS))
+    # Behind a generator each record is parsed once, not once for each check.
+    parsed = F.explode(F.array(F.from_csv(F.col("record"), raw_schema, CSV_OPTIONS))).alias("f")
+    raw = records.select("*", parsed)
     expected = None
     bad_value = None
     for layout in LAYOUT_SCHEMAS:

@@ -314,3 +314,12 @@ def test_load_writes_its_report(spark, sf_small, tmp_path):
     assert {tuple(r) for r in read_stored(spark, report, inbox.SKIPPED_SCHEMA).collect()} == {
         (names[0], "spotify", "later_copy", 1), (names[2], "spotify", "no_date", 1), (names[3], None, "unknown_layout", 1),
     }
+
+
+def test_records_of_the_first_copy(spark):
+    # Made-up copies: a later one, two different ones at the same first moment, and equal ones.
+    at = dt.datetime(2024, 1, 5)
+    rows = [("a", at, b"h\n1\n"), ("a", at + dt.timedelta(1), b"h\n1\n2\n"), ("b", at, b"h\n2\n"), ("b", at, b"h\n1\n2\n3\n"),
+            ("c", at, b"h\n1\n"), ("c", at, b"h\n1\n"), ("d", at, b"")]
+    files = spark.createDataFrame(rows, "file_name string, modified_at timestamp_ntz, content binary")
+    assert {tuple(r) for r in inbox.first_copy_records(files).collect()} == {("a", 1), ("b", 3), ("c", 1), ("d", 0)}
