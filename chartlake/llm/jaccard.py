@@ -49,6 +49,7 @@ NGRAM_WORDS = 5
 SIMILARITY = 80
 # Work for a block found in common, against that for a listed subset: the sets must be fetched.
 BLOCK_COST = 8
+SIGNED_AT_ONCE = 1000
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -161,7 +162,8 @@ def _signed(documents: DataFrame, width: int, percent: int) -> DataFrame:
     # Arrow columns keep every 64-bit number as it is, also beside NULL.
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed: set[int | None] = set()
-        for rows in batches:
+        # Keys take more room than texts, so few documents are held at a time.
+        for rows in (b.slice(i, SIGNED_AT_ONCE) for b in batches for i in range(0, b.num_rows, SIGNED_AT_ONCE)):
             nodes, sizes, keys, slacks = [], [], [], []
             for text in rows["text"].to_pylist():
                 items = shingles(text, width)
