@@ -5,9 +5,10 @@ similarity reaches a threshold. The join treats small and large sets apart:
 
 * a *small* set lists its subsets that a partner could share. Sets that list
   the same subset are linked if few enough of their own elements are left over.
-* a *large* set has far too many subsets. Its elements are dealt into as many
-  blocks as linked sets can differ in elements, plus one, so linked sets agree
-  in at least one whole block; inverted lists of blocks bring them together.
+* a *large* set has far too many subsets. Its elements are dealt into a few more
+  blocks than linked sets can differ in elements, so linked sets agree in at
+  least ``AGREEMENTS`` whole blocks. Inverted lists of blocks bring them together;
+  sets that share fewer blocks with any others are out of the question.
 
 The boundary is the size up to which listing subsets costs less than blocks.
 
@@ -50,6 +51,8 @@ SIMILARITY = 80
 # Work for a block found in common, against that for a listed subset: the sets must be fetched.
 BLOCK_COST = 8
 SIGNED_AT_ONCE = 1000
+# Blocks that linked large sets have in common at least. One is often met by chance, several seldom.
+AGREEMENTS = 4
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -104,7 +107,8 @@ class Signatures:
         while len(found) < 2:
             end = self.class_end(start)
             if size < end:
-                found.append((start, self.differences(start) + 1 + self.spare_blocks(start, self.differences(start) + 1)))
+                least = self.differences(start) + AGREEMENTS
+                found.append((start, least + self.spare_blocks(start, least)))
             start = end
         return tuple(found)
 
@@ -112,8 +116,8 @@ class Signatures:
     def spare_blocks(size: int, blocks: int) -> int:
         """More blocks than a set of ``size`` elements usually leaves empty.
 
-        Linked sets then agree in a block that is not empty, unless one has
-        more empty blocks than this; only such sets list their empty blocks.
+        Linked sets then agree in ``AGREEMENTS`` blocks that are not empty, unless
+        one has more empty blocks than this; only such sets list their empty blocks.
         """
         spare = 0
         while spare < blocks and spare < 3 * (blocks + spare) * exp(-size / (blocks + spare)):
@@ -121,7 +125,7 @@ class Signatures:
         return spare
 
     def keys(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of a set and its slack to each; blocks, being no reference set, have none (NULL as -1)."""
+        """Keys of a set and its slack to each; blocks have ``OWN_CLASS`` or ``NEXT_CLASS`` in place of one."""
         size = len(items)
         spread = mixed(items)
         keys, slacks = [], []
@@ -133,23 +137,25 @@ class Signatures:
                 slacks.append(np.full(len(left), self.slack(size, r)))
         if 100 * size >= self.percent * (self.boundary + 1):
             sums = np.concatenate([[np.uint64(0)], np.cumsum(spread, dtype=np.uint64)])
-            for start, blocks in self.classes(size):
+            for (start, blocks), mark in zip(self.classes(size), (OWN_CLASS, NEXT_CLASS)):
                 width = np.uint64((1 << 64) // blocks) if blocks > 1 else np.uint64((1 << 64) - 1)
                 cuts = np.searchsorted(items, np.arange(1, blocks, dtype=np.uint64) * width)
                 edges = np.concatenate([[0], cuts, [size]])
                 block = np.arange(blocks, dtype=np.uint64) + np.uint64(start << 32)
                 block_keys = mixed(mixed(sums[edges[1:]] - sums[edges[:-1]]) + block)
                 filled = edges[1:] > edges[:-1]
-                if blocks - filled.sum() <= self.spare_blocks(start, self.differences(start) + 1):
+                if blocks - filled.sum() <= self.spare_blocks(start, self.differences(start) + AGREEMENTS):
                     block_keys = block_keys[filled]
                 keys.append(block_keys)
-                slacks.append(np.full(len(block_keys), NO_SLACK))
+                slacks.append(np.full(len(block_keys), mark))
         if not keys:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         return np.concatenate(keys).view(np.int64), np.concatenate(slacks)
 
 
-NO_SLACK = np.iinfo(np.int32).min
+# Stand for the slack of block keys, of a set's own size class and of the next.
+OWN_CLASS = int(np.iinfo(np.int32).min)
+NEXT_CLASS = OWN_CLASS + 1
 
 
 def _signed(documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -213,6 +219,18 @@ def _lists(signed: DataFrame) -> DataFrame:
     return entries.withColumn("top", first).withColumn("n", F.count("*").over(every)).where("n > 1")
 
 
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """``a, b``: pairs that tie together the large sets of each list of ``blocks``.
+
+    Sets that share fewer than ``AGREEMENTS`` blocks of a size class with others
+    leave the lists of that class first.
+    """
+    enough = F.count("*").over(Window.partitionBy("node", "slack")) >= AGREEMENTS
+    kept = blocks.select("key", "node", "slack").withColumn("enough", enough).where("enough")
+    first = F.min("node").over(Window.partitionBy("key"))
+    return kept.select(F.col("node").alias("a"), first.alias("b")).where("a != b").distinct()
+
+
 def _shared_lists(groups: DataFrame, near: int, far: int) -> DataFrame:
     """``slot, row, node, size, items, lost``: inverted lists of differences in which partners meet.
 
@@ -331,18 +349,17 @@ def near_duplicate_groups(documents: DataFrame, width: int = NGRAM_WORDS, percen
     lists = work.write("lists", _lists(keyed))
     work.drop("keyed")
     # Small sets: the lists are of true subsets, so slacks are known and links follow.
-    small = lists.where(F.col("slack") != int(NO_SLACK))
+    small = lists.where(F.col("slack") > NEXT_CLASS)
     links = work.write(
         "links",
         small.where((F.col("slack") + F.col("top.slack") >= 0) & (F.col("node") != F.col("top.node")))
         .select(F.col("node").alias("a"), F.col("top.node").alias("b")).distinct(),
     )
-    # Large sets: those that share a block, directly or through others, form the first groups.
-    meetings = lists.where((F.col("slack") == int(NO_SLACK)) & (F.col("node") != F.col("top.node"))).select(
-        F.col("node").alias("a"), F.col("top.node").alias("b")
-    )
+    # Large sets: those that share enough blocks, directly or through others, form the first groups.
+    meetings = work.write("shared-blocks", _meetings(lists.where(F.col("slack") <= NEXT_CLASS)))
     candidates = linked_components(meetings, work, "meetings").select("node", F.col("component").alias("key"))
     work.drop("lists")
+    work.drop("shared-blocks")
     rows = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     chosen = work.write("candidates", rows.join(candidates, "node").select("doc_id", "node", "key", "size"))
     work.drop("meetings")
