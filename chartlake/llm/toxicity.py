@@ -7,6 +7,9 @@ is caught without listing the misspellings. Each hit is judged in a window of
 text around it: within quotation marks, or after a reporting verb, it counts
 little; beside a second-person pronoun it counts more.
 
+A stem that clean texts also hold now and then counts only from the second or
+third different word that starts with it, as learned from the labels.
+
 The score is a naive Bayes probability over the distinct terms hit.
 
 Defined results: a NULL, empty or term-free text scores the share of toxic
@@ -38,11 +41,14 @@ STEM_LENGTHS = range(4, 8)
 WORD_END = "$"
 # A term must favour toxic documents this many times, this significantly (G-squared).
 MIN_RATIO = 20.0
-MIN_SIGNIFICANCE = 12.0
+MIN_SIGNIFICANCE = 20.0
+# Different words starting with a stem that may be asked for before it counts.
+MOST_NEEDED = 3
 # ... and explain this many toxic documents that no better term explains.
 MIN_EXPLAINED = 3
 TERMS_EACH = 2
 FAMILY_WORD = 9
+# Candidates that the lexicon is chosen from, the most significant first: its bound on memory.
 MAX_TERMS = 3000
 # Shortest word, and shortest stem, that may be misspelled by one edit.
 MIN_FUZZY_WORD = 5
@@ -162,12 +168,15 @@ class ToxicityModel:
 
     ``forms`` are whole words that start with a stem, each with that stem. They
     count as the stem, and let words be misspelled whose stem is too short for it.
+    ``needed`` says how many different words of a text must match a term before
+    it counts, where that is more than one.
     """
 
     prior: float
     exact: dict[str, float]
     misspelled: dict[str, float] = field(default_factory=dict)
     forms: dict[str, str] = field(default_factory=dict)
+    needed: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         self.automaton = TermAutomaton(sorted(self.exact.keys() | self.forms.keys()))
@@ -175,14 +184,14 @@ class ToxicityModel:
         self.known: set[str] = set()
 
     def __getstate__(self):
-        return {"prior": self.prior, "exact": self.exact, "misspelled": self.misspelled, "forms": self.forms}
+        return {name: getattr(self, name) for name in ("prior", "exact", "misspelled", "forms", "needed")}
 
     def __setstate__(self, state):
         self.__dict__.update(state)
         self.__post_init__()
 
-    def find(self, text: str) -> list[tuple[str, int, float]]:
-        """``(term, edits, context weight)`` of every word of ``text`` that matches a term."""
+    def find(self, text: str) -> list[tuple[str, int, float, str]]:
+        """``(term, edits, context weight, word)`` of every word of ``text`` that matches a term."""
         lowered = text.lower()
         words = set(WORD.findall(lowered))
         for word in words - self.known:
@@ -195,24 +204,35 @@ class ToxicityModel:
         if self.hits.keys().isdisjoint(words):
             return []
         return [
-            (*self.hits[m[0]], context_weight(lowered, m.start(), m.end()))
+            (*self.hits[m[0]], context_weight(lowered, m.start(), m.end()), m[0])
             for m in WORD.finditer(lowered)
             if m[0] in self.hits
         ]
 
+    def terms_met(self, text: str) -> Iterator[tuple[str, bool, float]]:
+        """``(term, exactly, context weight)`` of the terms that enough different words of ``text`` match.
+
+        The weight is that of the last word needed, the heaviest first.
+        """
+        weights: dict[str, dict[bool, dict[str, float]]] = {}
+        for term, edits, weight, word in self.find(text):
+            words = weights.setdefault(term, {True: {}, False: {}})[edits == 0]
+            words[word] = max(words.get(word, 0.0), weight)
+        for term, found in weights.items():
+            needed = self.needed.get(term, 1)
+            exactly = len(found[True]) >= needed
+            counted = sorted((found[True] if exactly else found[True] | found[False]).values(), reverse=True)
+            if len(counted) >= needed:
+                yield term, exactly, counted[needed - 1]
+
     def score(self, text: str | None) -> tuple[float, int, int, int]:
         if not self.exact:
             return 0.0, 0, 0, 0
-        evidence: dict[str, float] = {}
-        misspelled, quoted = set(), 0
-        for term, edits, weight in self.find(text or ""):
-            worth = weight * (self.misspelled.get(term, 0.0) if edits else self.exact[term])
-            evidence[term] = max(evidence.get(term, 0.0), worth)
-            quoted += weight == QUOTED_WEIGHT
-            if edits:
-                misspelled.add(term)
-        odds = min(self.prior + sum(evidence.values()), 500.0)
-        return 1 / (1 + math.exp(-odds)), len(evidence), len(misspelled), quoted
+        met = list(self.terms_met(text or ""))
+        evidence = sum(weight * (self.exact[t] if exactly else self.misspelled.get(t, 0.0)) for t, exactly, weight in met)
+        odds = min(self.prior + evidence, 500.0)
+        misspelled = sum(not exactly for _, exactly, _ in met)
+        return 1 / (1 + math.exp(-odds)), len(met), misspelled, sum(w == QUOTED_WEIGHT for _, _, w in met)
 
 
 def context_weight(text: str, start: int, end: int) -> float:
@@ -225,16 +245,48 @@ def context_weight(text: str, start: int, end: int) -> float:
     return ADDRESSED_WEIGHT if ADDRESSING.search(before[-20:]) or ADDRESSING.search(after[:20]) else 1.0
 
 
-def _terms_of(text: Column) -> Column:
-    """Distinct candidate terms of a text: its words, marked with their end, and their stems."""
-    words = F.array_distinct(F.split(F.lower(text), r"(?U)\W+"))
+def terms_of(text: str) -> Iterator[tuple[str, int]]:
+    """Candidate terms of a text: its words, marked with their end, and their stems.
 
-    def stems(length: int) -> Column:
-        long_enough = F.filter(words, lambda w: F.length(w) >= length)
-        return F.transform(long_enough, lambda w: F.left(w, F.lit(length)))
+    A stem comes once for every number of different words, up to
+    ``MOST_NEEDED``, that the text has for it.
+    """
+    words = set(WORD.findall(text.lower()))
+    yield from ((word + WORD_END, 1) for word in words if len(word) >= 3)
+    stems = Counter(word[:n] for word in words for n in STEM_LENGTHS if n <= len(word))
+    yield from ((stem, n) for stem, held in stems.items() for n in range(1, min(held, MOST_NEEDED) + 1))
 
-    whole = F.transform(F.filter(words, lambda w: F.length(w) >= 3), lambda w: F.concat(w, F.lit(WORD_END)))
-    return F.array_distinct(F.concat(whole, *map(stems, STEM_LENGTHS)))
+
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """``term, needed, t, c``: toxic and clean texts that hold each candidate term."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for toxic, texts in rows.groupby("toxic")["text"]:
+                found = Counter(term for text in texts for term in terms_of(text))
+                terms, needed = zip(*found) if found else ((), ())
+                yield pd.DataFrame({"term": terms, "needed": needed, "toxic": toxic, "n": list(found.values())})
+
+    return (
+        labelled.mapInPandas(counted, "term string, needed int, toxic int, n long").groupBy("term", "needed")
+        .agg(F.sum(F.col("n") * F.col("toxic")).alias("t"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c"))
+    )
+
+
+def _toxic_families(labelled: DataFrame, needed: dict[str, int]) -> dict[str, set[int]]:
+    """The toxic texts that hold each of the given terms often enough, near copies as one."""
+
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [
+                (term, family) for text, family in zip(rows["text"], rows["family"])
+                for term, n in terms_of(text) if needed.get(term) == n
+            ]
+            yield pd.DataFrame(found, columns=["term", "family"])
+
+    toxic = labelled.where("toxic = 1").select("text", _family(F.col("text")).alias("family"))
+    found = toxic.mapInPandas(held, "term string, family long").groupBy("term").agg(F.collect_set("family")).collect()
+    return {r[0]: set(r[1]) for r in found}
 
 
 def _family(text: Column) -> Column:
@@ -298,33 +350,35 @@ def fit_toxicity(labelled: DataFrame, prior: float | None = None) -> ToxicityMod
     part = lambda seen, total: F.when(seen > 0, seen * F.log(seen / (share * total))).otherwise(0.0)
     significance = 2 * (part(t, F.lit(toxic)) + part(c, F.lit(clean)))
     ratio = ((t + 0.5) / (toxic + 1)) / ((c + 0.5) / (clean + 1))
-    terms = labelled.select("toxic", _family(F.col("text")).alias("document"), F.explode(_terms_of(F.col("text"))).alias("term"))
-    odds = {
-        r.term: r.odds
-        for r in terms.groupBy("term").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-        .where((ratio >= MIN_RATIO) & (significance >= MIN_SIGNIFICANCE))
-        .select("term", significance.alias("g"), F.log(ratio).alias("odds"))
+    # Of each term, the number of words that tells the classes apart best.
+    best = F.max_by(F.struct("needed", F.log(ratio).alias("odds")), F.struct("g", -F.col("needed")))
+    chosen = (
+        _term_counts(labelled).withColumn("g", significance).where((ratio >= MIN_RATIO) & (F.col("g") >= MIN_SIGNIFICANCE))
+        .groupBy("term").agg(F.max("g").alias("g"), best.alias("best"))
         .orderBy(F.desc("g"), F.desc(F.length("term")), "term").limit(MAX_TERMS).collect()
-    }
-    found = terms.where((F.col("toxic") == 1) & F.col("term").isin(list(odds)))
-    documents_of = {r[0]: set(r[1]) for r in found.groupBy("term").agg(F.collect_set("document")).collect()}
+    )
+    odds = {r.term: r.best.odds for r in chosen}
+    needed = {r.term: r.best.needed for r in chosen}
     prior = math.log(toxic / clean) if prior is None else prior
-    kept = _covering_terms(odds, documents_of)
-    model = ToxicityModel(prior, {term: odds[term] for term in kept}, forms=_whole_forms(kept, odds))
+    kept = _covering_terms(odds, _toxic_families(labelled, needed))
+    model = ToxicityModel(
+        prior, {term: odds[term] for term in kept}, forms=_whole_forms(kept, odds),
+        needed={term: needed[term] for term in kept if needed[term] > 1},
+    )
     model.misspelled = _misspelling_odds(labelled, model, toxic, clean)
     labelled.unpersist()
     return model
 
 
 def _misspelling_odds(labelled: DataFrame, model: ToxicityModel, toxic: int, clean: int) -> dict[str, float]:
-    """Log-odds of a misspelled hit per term: near zero where clean texts hold similar words."""
+    """Log-odds of a term met only with misspelled words: near zero where clean texts hold similar words."""
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [
                 (term, int(is_toxic))
                 for text, is_toxic in zip(rows["text"], rows["toxic"])
-                for term in {t for t, edits, _ in model.find(text or "") if edits}
+                for term, exactly, _ in model.terms_met(text) if not exactly
             ]
             yield pd.DataFrame(found, columns=["term", "toxic"])
 

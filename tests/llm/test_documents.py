@@ -214,6 +214,17 @@ def test_misspelling_of_a_term_with_inflected_forms(spark):
     assert model.score("so vi1est")[0] > toxicity.TOXIC_FROM > model.score("so kind")[0]
 
 
+def test_stem_that_clean_texts_hold_by_chance_needs_several_words(spark):
+    # Made-up texts; words that start with "vilest" stand in for insults.
+    ends = [a + b for a in "abcdefgh" for b in "klmnopqr"]
+    toxic = [(f"note {i} " + " ".join("vilest" + ends[(i + j * j) % 64] for j in range(1, 5)), 1) for i in range(60)]
+    clean = [(f"note {i} kind" + (f" vilest{ends[i % 64]}" if i % 8 == 0 else ""), 0) for i in range(600)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    assert all(model.score(text)[0] > toxicity.TOXIC_FROM for text, _ in toxic)
+    assert all(model.score(text)[0] < toxicity.TOXIC_FROM for text, _ in clean)
+    assert model.score("vilestzz")[0] < toxicity.TOXIC_FROM < model.score("vilestzz vilestyy vilestxx")[0]
+
+
 def test_language_of_odd_texts():
     import pandas as pd
 
