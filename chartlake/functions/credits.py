@@ -30,6 +30,11 @@ def credit_count(credits: Column) -> Column:
     return F.when(credits.isNotNull(), F.size(split_credits(credits)))
 
 
+def youtube_credits(credits: Column) -> Column:
+    """``'A, B, C'`` as YouTube writes it: ``'A, B & C'``; one act stays as it is."""
+    return F.regexp_replace(credits, rf"(?s)^(.*){CREDIT_SEPARATOR}", f"$1{LAST_ACT_SEPARATOR}")
+
+
 def _names(artists: Column) -> Column:
     """Non-NULL ``name`` fields of an array of artist records, in order."""
     names = F.transform(F.coalesce(artists, F.array()), lambda a: a["name"])
