@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from chartlake.plans import spread
+from chartlake.plans import labels, spread
 
 DAY = dt.date(2024, 1, 5)
 
@@ -34,3 +34,9 @@ def test_market_pairs_are_not_shuffled(spark, tables_dir):
     assert not [line for line in plan_of(found).splitlines() if "Exchange" in line and "market_a" in line]
     assert {tuple(r) for r in found.collect()} == {
         (platform, DAY, "a", "b", 2, 2, 1, 1 / 3) for platform in ("spotify", "deezer")}
+
+
+def test_entries_join_their_label_groups_once(spark, tables_dir):
+    found = labels.label_groups(spark, tables_dir)
+    joins = [line for line in plan_of(found).splitlines() if "Join" in line]
+    assert len(joins) == 1 and found.count() == 12
