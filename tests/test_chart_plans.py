@@ -40,3 +40,11 @@ def test_entries_join_their_label_groups_once(spark, tables_dir):
     found = labels.label_groups(spark, tables_dir)
     joins = [line for line in plan_of(found).splitlines() if "Join" in line]
     assert len(joins) == 1 and found.count() == 12
+
+
+def test_every_label_of_a_chart_is_grouped_without_joins(spark, tables_dir):
+    found = labels.fuzzy_group(spark, tables_dir)
+    assert "Join" not in plan_of(found)
+    assert {(r.market, r.source, r.group_rep_source) for r in found.collect()} == {
+        ("a", "Kite", "Kite"), ("a", "Kite.", "Kite"), ("a", None, None),
+        ("b", "Kite", "Kite"), ("b", "Rio", "Rio"), ("c", "Rio", "Rio")}
