@@ -48,3 +48,10 @@ def test_every_label_of_a_chart_is_grouped_without_joins(spark, tables_dir):
     assert {(r.market, r.source, r.group_rep_source) for r in found.collect()} == {
         ("a", "Kite", "Kite"), ("a", "Kite.", "Kite"), ("a", None, None),
         ("b", "Kite", "Kite"), ("b", "Rio", "Rio"), ("c", "Rio", "Rio")}
+
+
+def test_label_counts_group_labels_once(spark, tables_dir):
+    found = labels.label_song_counts(spark, tables_dir)
+    assert plan_of(found).count("ArrowEvalPython") == 1
+    assert {(r.market, r.group_rep_source, r["count"], r.share) for r in found.collect()} == {
+        ("a", "Kite", 2, 1.0), ("b", "Kite", 1, 0.5), ("b", "Rio", 1, 0.5), ("c", "Rio", 1, 1.0)}
