@@ -22,11 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.common import ascii_words, bounded_sample, read_table, window_hashes, word_hashes
+from chartlake.llm.common import ascii_words, read_table, window_hashes, word_hashes
 
 NGRAM = 3
 BUCKETS = 1 << 16
-TRUSTED_SAMPLE = 8000
 # Standard deviations below the trusted mean at which a document is dropped.
 TOLERANCE = 12.0
 MIN_WORDS = 10
@@ -92,7 +91,7 @@ def _counted(documents: DataFrame) -> np.ndarray:
 
 
 def fit_quality(documents: DataFrame, trusted: DataFrame) -> LikelihoodRatio:
-    """Compare ``trusted`` (a sample of bounded size) with all of ``documents``; both have ``text``."""
+    """Compare all of ``trusted`` with all of ``documents``; both have ``text``."""
     trusted = trusted.select("text").where(F.length("text") > 0).persist()
     good = _counted(trusted)
     if not good.sum():
@@ -152,15 +151,13 @@ def quality_of(model: LikelihoodRatio, text: str = "text") -> Column:
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, plain-rule failures and the keep decision of every document.
 
-    Trusted are documents labelled as good quality. Returns ``doc_id, n_words,
+    Trusted are all documents labelled as good quality. Returns ``doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     score``.
     """
     documents = read_table(spark, tables_dir, "documents")
-    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", "quality")
-    # At most TRUSTED_SAMPLE ids: small enough to send to every executor.
-    chosen = F.broadcast(bounded_sample(good, "doc_id", "quality", TRUSTED_SAMPLE))
-    model = fit_quality(documents, documents.join(chosen, "doc_id", "left_semi"))
+    good = read_table(spark, tables_dir, "labels").where("quality = 1")
+    model = fit_quality(documents, documents.join(good, "doc_id", "left_semi"))
     judged = documents.select("doc_id", quality_of(model).alias("q")).select("doc_id", "q.*")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
