@@ -80,3 +80,11 @@ def test_chart_csv_is_one_file_written_once(spark, tmp_path):
         write_chart_csv(spark, files.limit(1), zone)
     write_chart_csv(spark, files.limit(1), zone, replace=True)
     assert {r.file_name: bytes(r.content).decode() for r in read_chart_csv(spark, zone).collect()} == texts
+
+
+def test_raw_files_of_a_feed_are_written_by_several_tasks(spark, tmp_path):
+    raw = tmp_path / "raw"
+    files = spark.range(40, numPartitions=4).selectExpr("'spotify' feed", "concat('f', id) file_name", "1L length", "cast('x' as binary) content")
+    write_raw_files(spark, files, str(raw))
+    assert len(list(raw.rglob("*.parquet"))) == 4
+    assert read_raw_zone(spark, str(raw)).count() == 40
