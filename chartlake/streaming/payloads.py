@@ -28,7 +28,7 @@ from chartlake.plans.inbox import PLATFORM_LOADS, conformed
 from chartlake.plans.payloads import broken_payloads, deezer_api_files, spotify_api_files, youtube_api_files
 from chartlake.sources.inbox import describe_files
 from chartlake.sources.rawzone import as_listing, write_chart_csv
-from chartlake.streaming.state import history_file_names, read_if_written
+from chartlake.streaming.state import history_file_names, read_if_written, sized_by_data
 
 PAYLOAD_SCHEMA = "payload_id BIGINT, feed STRING, market STRING, fetched_at TIMESTAMP_NTZ, body STRING"
 PAYLOAD_LOG_SCHEMA = "payload_id BIGINT, batch_id BIGINT"
@@ -119,7 +119,7 @@ class PayloadIngest:
 
 def start_payload_ingest(payloads: DataFrame, handler: PayloadIngest, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the API ingest over a stream of saved responses; progress is kept in ``checkpoint``."""
-    writer = payloads.writeStream.foreachBatch(handler.process).option("checkpointLocation", checkpoint)
+    writer = payloads.writeStream.foreachBatch(sized_by_data(handler.process)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
