@@ -5,8 +5,7 @@
   Runs are found with the gaps-and-islands rule: within a song, consecutive
   days minus their ordinal are constant.
 * A *new entry* is a title on a chart whose market had a chart the day
-  before without it; the previous day's chart is matched by an anti-join on
-  the shifted date.
+  before without it: the title's own last chart day lies further back.
 * A label's weekly share uses the spellings grouped over the market's whole
   history (0.80), so variants count as one label in every week.
 """
@@ -66,19 +65,21 @@ FROM islands GROUP BY platform, market, track_name, artist_names, island
 def new_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles on each daily chart that were not on the market's chart the day before.
 
-    Only days whose previous day has a chart are considered.
+    Only days whose previous day has a chart are considered. A title's days
+    are compared with each other, so chart rows are moved once; only titles
+    that come up anew are then looked up among the chart days.
     """
     charts = daily_charts(spark, tables_dir, "rank", "track_name", "market", "date")
-    titles = charts.where(F.col("track_name").isNotNull()).groupBy("platform", "market", "date", "track_name").agg(
-        F.min("rank").alias("debut_rank")
+    title = ["platform", "market", "track_name"]
+    days = (
+        charts.where(F.col("track_name").isNotNull()).repartition(*title)
+        .groupBy(*title, "date").agg(F.min("rank").alias("debut_rank"))
     )
-    chart_days = charts.select("platform", "market", "date").distinct()
-    had_yesterday = chart_days.select("platform", "market", F.date_add("date", 1).alias("date"))
-    yesterday = titles.select("platform", "market", F.date_add("date", 1).alias("date"), "track_name")
-    return (
-        titles.join(had_yesterday, ["platform", "market", "date"], "left_semi")
-        .join(yesterday, ["platform", "market", "date", "track_name"], "left_anti")
-        .select("platform", "market", "date", "track_name", "debut_rank")
+    before = F.lag("date").over(Window.partitionBy(*title).orderBy("date"))
+    fresh = days.withColumn("before", before).where("before is null or before < date_sub(date, 1)")
+    had_yesterday = charts.select("platform", "market", F.date_add("date", 1).alias("date")).distinct()
+    return fresh.join(had_yesterday, ["platform", "market", "date"], "left_semi").select(
+        "platform", "market", "date", "track_name", "debut_rank"
     )
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from chartlake.plans import labels, spread
+from chartlake.plans import labels, spread, trends
 
 DAY = dt.date(2024, 1, 5)
 
@@ -55,3 +55,9 @@ def test_label_counts_group_labels_once(spark, tables_dir):
     assert plan_of(found).count("ArrowEvalPython") == 1
     assert {(r.market, r.group_rep_source, r["count"], r.share) for r in found.collect()} == {
         ("a", "Kite", 2, 1.0), ("b", "Kite", 1, 0.5), ("b", "Rio", 1, 0.5), ("c", "Rio", 1, 1.0)}
+
+
+def test_new_entries_move_titles_once(spark, tables_dir):
+    found = trends.new_entries(spark, tables_dir)
+    assert len([line for line in plan_of(found).splitlines() if "Exchange" in line and "track_name" in line]) == 1
+    assert found.count() == 0
