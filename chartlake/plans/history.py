@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import week_start_from_end
 from chartlake.functions.credits import youtube_credits
-from chartlake.operators.writes import replace_partitions
+from chartlake.operators.writes import append_spread
 from chartlake.plans.inbox import (
     PLATFORM_TABLES,
     SPOTIFY_LAYOUTS,
@@ -55,17 +55,16 @@ def clean_charts(charts: DataFrame) -> DataFrame:
     """One row per chart and rank: the most complete of the rows that share it.
 
     Where a Spotify chart was loaded from a daily export, rows of other feeds
-    do not count. Rows are reduced to one per rank and feed before the charts
-    are looked at as a whole.
+    do not count. All rows of a platform's day meet in one task, so that they are
+    moved once for the ranks, for the charts as a whole and for a table stored by day.
     """
     texts = ("track_name", "artist_names", "source")
     gaps = sum((F.coalesce(F.col(c), F.lit("")) == "").cast("int") for c in texts)
     # NULL sorts before any text in a struct; the flags put it last.
     order = [part for c in texts for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
     exported = (F.col("platform") == "spotify") & F.coalesce(F.col("src_file").startswith(EXPORT_PREFIX), F.lit(False))
-    best = charts.groupBy(*CHART, "rank", exported.alias("exported")).agg(
-        F.min(F.struct(gaps.alias("gaps"), *order)).alias("row")
-    )
+    rows = charts.select(*CHART, "rank", exported.alias("exported"), *texts).repartition("platform", "end_date")
+    best = rows.groupBy(*CHART, "rank", "exported").agg(F.min(F.struct(gaps.alias("gaps"), *order)).alias("row"))
     has_export = F.max("exported").over(Window.partitionBy(*CHART))
     kept = best.withColumn("has_export", has_export).where("exported = has_export and rank is not null")
     start = F.when(F.col("platform") == "youtube", week_start_from_end(F.col("end_date"))).otherwise(F.col("end_date"))
@@ -75,7 +74,7 @@ def clean_charts(charts: DataFrame) -> DataFrame:
 def clean_chart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole history as clean charts, stored in a table of its own."""
     table = new_work_dir(spark, "clean-charts")
-    replace_partitions(clean_charts(all_charts(spark, tables_dir)), table, ("platform", "end_date"))
+    append_spread(clean_charts(all_charts(spark, tables_dir)), table, ("platform", "end_date"))
     return read_stored(spark, table, CLEAN_SCHEMA)
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from chartlake.plans import labels, spread, trends
+from chartlake.plans import history, labels, spread, trends
 
 DAY = dt.date(2024, 1, 5)
 
@@ -61,3 +61,15 @@ def test_new_entries_move_titles_once(spark, tables_dir):
     found = trends.new_entries(spark, tables_dir)
     assert len([line for line in plan_of(found).splitlines() if "Exchange" in line and "track_name" in line]) == 1
     assert found.count() == 0
+
+
+def test_clean_charts_move_rows_once(spark):
+    # Made-up chart rows: the second feed repeats the first rank, without its label.
+    rows = [("spotify", "es", DAY, 1, "One", "A", label, f"{feed}-es-daily-2024-01-05.csv")
+            for feed, label in (("spotify-regional", "Kite"), ("spotify-regional", None), ("spotify-top50", "Rio"))]
+    charts = spark.createDataFrame(
+        rows, "platform string, market string, end_date date, rank int, track_name string, artist_names string, source string, src_file string"
+    )
+    found = history.clean_charts(charts)
+    assert plan_of(found).count("Exchange") == 1
+    assert [r.source for r in found.collect()] == ["Kite"]
