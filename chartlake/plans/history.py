@@ -188,6 +188,19 @@ def restore_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- re-deliveries
 
 
+def redelivered_names(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_name`` of the dated Spotify files that are in the ``stored`` chart already.
+
+    They are few, and are written out: Spark then knows how few, and need not
+    move the whole chart and every file's content to find theirs.
+    """
+    dated = files.where(F.col("layout").isin(*SPOTIFY_LAYOUTS) & F.col("file_date").isNotNull())
+    names = stored.select(F.col("src_file").alias("file_name")).distinct().join(dated.select("file_name"), "file_name", "left_semi")
+    path = new_work_dir(stored.sparkSession, "redelivered")
+    names.write.parquet(path)
+    return stored.sparkSession.read.schema(names.schema).parquet(path)
+
+
 def changes_by_redelivery(stored: DataFrame, files: DataFrame) -> DataFrame:
     """Rows that each re-delivered file's latest copy would add to the ``stored`` chart, or remove from it.
 
@@ -195,10 +208,9 @@ def changes_by_redelivery(stored: DataFrame, files: DataFrame) -> DataFrame:
     records removes every row of its file.
     """
     fields = ["src_file", "rank", "artist_names", "track_name", "source"]
-    names = files.where(F.col("layout").isin(*SPOTIFY_LAYOUTS) & F.col("file_date").isNotNull())
+    names = redelivered_names(stored, files)
     before = stored.join(names.select(F.col("file_name").alias("src_file")), "src_file", "left_semi").select(*fields)
-    known = files.join(stored.select(F.col("src_file").alias("file_name")), "file_name", "left_semi")
-    after = redelivered_spotify_rows(known).select(*fields)
+    after = redelivered_spotify_rows(files.join(names, "file_name", "left_semi")).select(*fields)
     surplus = (
         after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
         .groupBy(*fields).agg(F.sum("n").alias("n")).where("n <> 0")

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from chartlake.plans import history, labels, spread, trends
+from chartlake.sources.inbox import describe_files
+from chartlake.tables import SPOTIFY_SCHEMA
 
 DAY = dt.date(2024, 1, 5)
 
@@ -73,3 +75,16 @@ def test_clean_charts_move_rows_once(spark):
     found = history.clean_charts(charts)
     assert plan_of(found).count("Exchange") == 1
     assert [r.source for r in found.collect()] == ["Kite"]
+
+
+def test_redelivered_files_are_found_without_moving_the_chart(spark):
+    # Made-up chart and inbox file; the file's new copy corrects the title.
+    name = "spotify-regional-es-daily-2024-01-05.csv"
+    stored = spark.createDataFrame([(1, "A", "One", "Kite", DAY, "es", n) for n in (name, "other.csv")], SPOTIFY_SCHEMA)
+    listing = spark.createDataFrame(
+        [(f"/in/{name}", dt.datetime(2024, 1, 6), 20, bytearray(b"header\n1,u,A,Two,Kite,1,1,1,1\n"))],
+        "path string, modified_at timestamp, length long, content binary",
+    )
+    found = history.changes_by_redelivery(stored, describe_files(listing))
+    assert "SortMergeJoin" not in plan_of(found)
+    assert {(r.src_file, r.change, r.track_name) for r in found.collect()} == {(name, "added", "Two"), (name, "removed", "One")}
