@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.common import ascii_words, read_table, window_hashes, word_hashes
+from chartlake.llm.common import WorkTables, ascii_words, in_filter, read_table, window_hashes, word_hashes
 
 NGRAM = 3
 BUCKETS = 1 << 16
@@ -92,9 +92,12 @@ def _counted(documents: DataFrame) -> np.ndarray:
 
 def fit_quality(documents: DataFrame, trusted: DataFrame) -> LikelihoodRatio:
     """Compare all of ``trusted`` with all of ``documents``; both have ``text``."""
-    trusted = trusted.select("text").where(F.length("text") > 0).persist()
+    # Stored rather than cached: read back, small shuffle partitions make few tasks, each with one set of counts.
+    work = WorkTables(trusted.sparkSession, "quality")
+    trusted = work.write("trusted", trusted.select("text").where(F.length("text") > 0))
     good = _counted(trusted)
     if not good.sum():
+        work.drop("trusted")
         return LikelihoodRatio(np.zeros(BUCKETS), 0.0)
     corpus = _counted(documents)
     smoothed = [(c + 0.5) / (c.sum() + 0.5 * BUCKETS) for c in (good, corpus)]
@@ -102,7 +105,7 @@ def fit_quality(documents: DataFrame, trusted: DataFrame) -> LikelihoodRatio:
     score = F.pandas_udf(lambda texts: texts.map(model.score), "double")
     mean, spread = trusted.select(score("text").alias("s")).agg(F.avg("s"), F.stddev_pop("s")).first()
     model.threshold = mean - TOLERANCE * spread
-    trusted.unpersist()
+    work.drop("trusted")
     return model
 
 
@@ -156,8 +159,10 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     score``.
     """
     documents = read_table(spark, tables_dir, "documents")
-    good = read_table(spark, tables_dir, "labels").where("quality = 1")
-    model = fit_quality(documents, documents.join(good, "doc_id", "left_semi"))
+    good = read_table(spark, tables_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id")
+    # Other documents mostly go before the join, so that few texts are moved without need.
+    likely = documents.where(in_filter(good, "doc_id")("doc_id"))
+    model = fit_quality(documents, likely.join(good.hint("shuffle_hash"), "doc_id", "left_semi"))
     judged = documents.select("doc_id", quality_of(model).alias("q")).select("doc_id", "q.*")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
