@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from chartlake.plans import history, labels, spread, trends
+from chartlake.plans import charts, history, labels, spread, trends
 from chartlake.sources.inbox import describe_files
 from chartlake.tables import SPOTIFY_SCHEMA
 
@@ -88,3 +88,13 @@ def test_redelivered_files_are_found_without_moving_the_chart(spark):
     found = history.changes_by_redelivery(stored, describe_files(listing))
     assert "SortMergeJoin" not in plan_of(found)
     assert {(r.src_file, r.change, r.track_name) for r in found.collect()} == {(name, "added", "Two"), (name, "removed", "One")}
+
+
+def test_repeats_are_looked_for_after_rows_of_a_file_meet(spark, tmp_path):
+    rows = [(1, "A", "One", None, DAY, "es", "es.csv")] * 2 + [(1, "A", "One", None, DAY, "es", "es-again.csv")]
+    spark.createDataFrame(rows, SPOTIFY_SCHEMA).write.parquet(f"{tmp_path}/spotify_daily.parquet")
+    found = charts.dedupe_reloaded_rows(spark, str(tmp_path))
+    # Plans are printed from the result down to the scan.
+    plan = plan_of(found)
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(r.src_file for r in found.collect()) == ["es-again.csv", "es.csv"]
