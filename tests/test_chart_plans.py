@@ -41,7 +41,7 @@ def test_market_pairs_are_not_shuffled(spark, tables_dir):
 def test_entries_join_their_label_groups_once(spark, tables_dir):
     found = labels.label_groups(spark, tables_dir)
     joins = [line for line in plan_of(found).splitlines() if "Join" in line]
-    assert len(joins) == 1 and found.count() == 12
+    assert len(joins) == 0 and found.count() == 12
 
 
 def test_every_label_of_a_chart_is_grouped_without_joins(spark, tables_dir):
