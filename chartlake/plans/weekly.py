@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions import chart_week_start, week_end_from_start
+from chartlake.functions.dates import WEEK_DAYS
 from chartlake.operators.topk import top_k_per_group
 from chartlake.tables import SPOTIFY_DAILY, YOUTUBE_WEEKLY, read_table
 
@@ -107,6 +108,18 @@ def youtube_weeks(youtube: DataFrame) -> DataFrame:
     return youtube.select("market", F.col("start_date").alias("week_start")).distinct()
 
 
+def by_youtube_week(daily: DataFrame, weeks: DataFrame) -> DataFrame:
+    """``daily`` with the ``week_start`` of each seven-day week that a row's ``date`` can lie in.
+
+    Weeks start on the weekdays that ``weeks`` start on, seven at most and as a rule
+    one, so rows find their week without a calendar of all markets. Whether a market
+    has that week is left to the caller, who can first reduce the rows.
+    """
+    first_days = weeks.select(F.weekday("week_start").alias("first_day")).dropna().distinct()
+    days_in = F.pmod(F.weekday("date") - F.col("first_day"), F.lit(WEEK_DAYS)).cast("int")
+    return daily.crossJoin(F.broadcast(first_days)).withColumn("week_start", F.date_sub("date", days_in)).drop("first_day")
+
+
 def week_days(weeks: DataFrame) -> DataFrame:
     """The seven days of every ``(market, week_start)``: ``market, week_start, date``."""
     return weeks.select(

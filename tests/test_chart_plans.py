@@ -8,7 +8,7 @@ import pytest
 
 from chartlake.plans import charts, history, labels, spread, trends
 from chartlake.sources.inbox import describe_files
-from chartlake.tables import SPOTIFY_SCHEMA
+from chartlake.tables import SPOTIFY_SCHEMA, YOUTUBE_SCHEMA
 
 DAY = dt.date(2024, 1, 5)
 
@@ -98,3 +98,14 @@ def test_repeats_are_looked_for_after_rows_of_a_file_meet(spark, tmp_path):
     plan = plan_of(found)
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
     assert sorted(r.src_file for r in found.collect()) == ["es-again.csv", "es.csv"]
+
+
+def test_titles_of_a_week_are_grouped_without_joins(spark, tmp_path):
+    day = [(1, "A", title, "Kite", DAY + dt.timedelta(days=i), "es", "es.csv") for i, title in ((0, "Río Azul"), (6, "Río Azul"), (7, "Río Azul"), (1, "Ex"))]
+    spark.createDataFrame(day, SPOTIFY_SCHEMA).write.parquet(f"{tmp_path}/spotify_daily.parquet")
+    week = [(1, "A", title, DAY, DAY + dt.timedelta(days=6), "es", "yt.csv") for title in ("RÍO AZUL (Live)", None)]
+    spark.createDataFrame(week, YOUTUBE_SCHEMA).write.parquet(f"{tmp_path}/youtube_weekly.parquet")
+    found = labels.title_groups_cross_platform(spark, str(tmp_path))
+    assert "Join" not in plan_of(found)
+    assert {tuple(r) for r in found.collect()} == {
+        ("es", DAY, "Río Azul", 2, 0, "Río Azul"), ("es", DAY, "RÍO AZUL (Live)", 0, 1, "Río Azul"), ("es", DAY, "Ex", 1, 0, "Ex")}
