@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.functions import chart_week_start, week_end_from_start
+from chartlake.functions import chart_week_start
 from chartlake.functions.dates import WEEK_DAYS
 from chartlake.operators.topk import top_k_per_group
 from chartlake.tables import SPOTIFY_DAILY, YOUTUBE_WEEKLY, read_table
@@ -120,31 +120,15 @@ def by_youtube_week(daily: DataFrame, weeks: DataFrame) -> DataFrame:
     return daily.crossJoin(F.broadcast(first_days)).withColumn("week_start", F.date_sub("date", days_in)).drop("first_day")
 
 
-def week_days(weeks: DataFrame) -> DataFrame:
-    """The seven days of every ``(market, week_start)``: ``market, week_start, date``."""
-    return weeks.select(
-        "market",
-        "week_start",
-        F.explode(F.sequence(F.col("week_start"), week_end_from_start(F.col("week_start")))).alias("date"),
-    )
-
-
 def spotify_week_means(spotify: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Per (market, week_start S) of ``weeks``: each title's mean Spotify rank over days S..S+6.
-
-    Spotify rows are first reduced to one row per market, day and title (rank
-    sum and count), and each week is expanded to its seven days, so the big
-    side joins the small calendar on ``(market, date)`` with an equi-join.
-    """
-    per_day = spotify.groupBy("market", "date", "track_name").agg(
+    """Per (market, week_start S) of ``weeks``: each title's mean Spotify rank over days S..S+6."""
+    per_week = by_youtube_week(spotify, weeks).groupBy("market", "week_start", "track_name").agg(
         F.sum("rank").alias("rank_sum"), F.count("rank").alias("rank_n")
     )
-    days = week_days(weeks)
-    per_week = per_day.join(days, ["market", "date"]).groupBy("market", "week_start", "track_name").agg(
-        F.sum("rank_sum").alias("rank_sum"), F.sum("rank_n").alias("rank_n")
-    )
     mean = F.when(F.col("rank_n") > 0, F.col("rank_sum") / F.col("rank_n"))
-    return per_week.select("market", "week_start", "track_name", F.round(mean, 0).cast("double").alias("rank"))
+    return per_week.join(weeks, ["market", "week_start"], "left_semi").select(
+        "market", "week_start", "track_name", F.round(mean, 0).cast("double").alias("rank")
+    )
 
 
 def side_by_side_top10(spotify: DataFrame, youtube: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from chartlake.plans import charts, history, labels, spread, trends
+from chartlake.plans import charts, history, labels, spread, trends, weekly
 from chartlake.sources.inbox import describe_files
 from chartlake.tables import SPOTIFY_SCHEMA, YOUTUBE_SCHEMA
 
@@ -100,6 +100,17 @@ def test_repeats_are_looked_for_after_rows_of_a_file_meet(spark, tmp_path):
     assert sorted(r.src_file for r in found.collect()) == ["es-again.csv", "es.csv"]
 
 
+def test_daily_titles_move_once_into_their_youtube_weeks(spark):
+    # Market "a" has weeks from a Friday and from a Monday, which overlap; "b" has no week.
+    friday, monday = DAY, DAY + dt.timedelta(days=3)
+    daily = [("a", DAY + dt.timedelta(days=i), "One", i) for i in range(-1, 11)] + [("b", DAY, "One", 1), ("a", DAY, None, None)]
+    spotify = spark.createDataFrame(daily, "market string, date date, track_name string, rank int")
+    weeks = spark.createDataFrame([("a", friday), ("a", monday)], "market string, week_start date")
+    found = weekly.spotify_week_means(spotify, weeks)
+    assert len([line for line in plan_of(found).splitlines() if "Exchange" in line and "track_name" in line]) == 1
+    assert {tuple(r) for r in found.collect()} == {("a", friday, "One", 3.0), ("a", monday, "One", 6.0), ("a", friday, None, None)}
+
+
 def test_titles_of_a_week_are_grouped_without_joins(spark, tmp_path):
     day = [(1, "A", title, "Kite", DAY + dt.timedelta(days=i), "es", "es.csv") for i, title in ((0, "Río Azul"), (6, "Río Azul"), (7, "Río Azul"), (1, "Ex"))]
     spark.createDataFrame(day, SPOTIFY_SCHEMA).write.parquet(f"{tmp_path}/spotify_daily.parquet")
