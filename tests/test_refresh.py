@@ -110,3 +110,9 @@ def test_gaps_lie_inside_the_history(spark):
         ("spotify", "es", day(2024, 1, 2), day(2024, 1, 2)), ("spotify", "es", day(2024, 1, 3), day(2024, 1, 3)),
         ("youtube", "fr", day(2024, 1, 5), day(2024, 1, 11)), ("youtube", "fr", day(2024, 1, 12), day(2024, 1, 18)),
     ]
+
+
+def test_problems_are_looked_for_in_every_task(spark, tmp_path):
+    catalog = ChartCatalog(spark, "problems_in_every_task", str(tmp_path / "catalog"))
+    catalog.report(spark.range(0, 40, 1, 4).selectExpr("concat(spark_partition_id(), '') AS name", "'no date' AS problem", "'inbox' AS origin"))
+    assert sorted(r.name for r in catalog.table("load_problems").collect()) == [str(i // 10) for i in range(40)]
